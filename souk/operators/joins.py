@@ -1,0 +1,20 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows worth shipping to every task: a few narrow columns each, so
+# this stays in the tens of megabytes.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only when the side is proven to hold at most max_rows.
+
+    The check reads at most max_rows + 1 rows.  A larger side is left to a
+    shuffled join, where adaptive execution splits partitions of hot keys.
+    """
+    seen = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if seen <= max_rows else df
