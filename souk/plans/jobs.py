@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import reports
+from souk.plans import analytics, reports
 from souk.plans.warehouse import Warehouse, build_warehouse
 from souk.session import use_utc
 from souk.sources.tables import profile_sources, read_sources
@@ -83,3 +83,65 @@ def receipt_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def campaign_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
     return reports.campaign_periods(s["campaign"], reports.periods(spark))
+
+
+def sales_by_shop_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_shop_month(warehouse(spark, source_dir))
+
+
+def sales_by_category_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.sales_by_category_month(warehouse(spark, source_dir))
+
+
+def top_products_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_products_by_category(warehouse(spark, source_dir), 10)
+
+
+def customer_order_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_order_summary(warehouse(spark, source_dir).fact_order, AS_OF)
+
+
+def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(warehouse(spark, source_dir).fact_order)
+
+
+def product_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_pairs(warehouse(spark, source_dir), 5)
+
+
+def shop_rating_from_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shop_rating_from_lines(warehouse(spark, source_dir))
+
+
+def stock_cover_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.stock_cover(warehouse(spark, source_dir), AS_OF, 30)
+
+
+def campaign_window_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.campaign_window_sales(warehouse(spark, source_dir))
+
+
+def shipping_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.shipping_backlog(warehouse(spark, source_dir), AS_OF, 3)
+
+
+def late_entry_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return analytics.late_entry_audit(s["order_header"], s["ord_dtl"], 24)
+
+
+def header_line_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.header_line_reconciliation(warehouse(spark, source_dir))
+
+
+def payment_status_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse(spark, source_dir)
+    return analytics.payment_status_daily(w.fact_order, w.pay_stat)
+
+
+def approx_daily_buyers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_daily_buyers(warehouse(spark, source_dir).fact_order)
+
+
+def approx_order_value_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(warehouse(spark, source_dir).fact_order)
