@@ -9,16 +9,28 @@ the warehouse lazily from the sources (a first load); production readers use
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from souk.plans import analytics, reports
-from souk.plans.warehouse import Warehouse, build_warehouse
-from souk.session import use_utc
-from souk.sources.tables import profile_sources, read_sources
+from souk.operators import ingest, intake, quality
+from souk.plans import analytics, refresh, reports
+from souk.plans.warehouse import Warehouse, build_warehouse, lookup_dimensions
+from souk.session import new_job_dir, use_utc
+from souk.sources.export import export_json, read_json
+from souk.sources.specs import INTAKE_SPECS, LOOKUPS
+from souk.sources.store import TableStore, delete_rows
+from souk.sources.tables import profile_sources, read_requests, read_sources
 
 AS_OF = "2026-07-01 00:00:00"
 
 
+def intake_time() -> str:
+    """The time of intake: now, in UTC, to the second."""
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
 def sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     use_utc(spark)
     return read_sources(spark, source_dir)
@@ -145,3 +157,130 @@ def approx_daily_buyers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_order_value_quantiles(warehouse(spark, source_dir).fact_order)
+
+
+def check_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_unique(sources(spark, source_dir))
+
+
+def check_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_references(sources(spark, source_dir))
+
+
+def check_required_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_required(sources(spark, source_dir))
+
+
+def check_domains_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_domains(sources(spark, source_dir))
+
+
+def data_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every violation row and the per-rule summary; returns the summary."""
+    out = new_job_dir(spark, "data_quality_report")
+    quality.all_violations(sources(spark, source_dir)).write.mode("overwrite").parquet(f"{out}/violations")
+    violations = spark.read.parquet(f"{out}/violations")
+    quality.summarize(violations).write.mode("overwrite").parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
+
+
+def stage_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.stage_snapshot(sources(spark, source_dir), new_job_dir(spark, "stage_snapshot"))
+
+
+def lookup_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the four lookup copies and returns them read back as one frame."""
+    s = sources(spark, source_dir)
+    out = new_job_dir(spark, "lookup_dimensions")
+    for name in LOOKUPS:
+        s[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    return lookup_dimensions({name: spark.read.parquet(f"{out}/{name}") for name in LOOKUPS})
+
+
+def warehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_warehouse(spark, sources(spark, source_dir), new_job_dir(spark, "warehouse"))
+
+
+def delete_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deletes cancelled orders with their lines (children first) in a store over the sources."""
+    use_utc(spark)
+    st = TableStore(spark, new_job_dir(spark, "store"), source_dir)
+    targets = st.table("order_header").where(F.col("pay_stat_id") == 3).select("ord_id").distinct()
+    lines = delete_rows(st, "ord_dtl", "cancelled-lines", matching=("ord_id", targets))
+    heads = delete_rows(st, "order_header", "cancelled-orders", matching=("ord_id", targets))
+    return spark.createDataFrame(
+        [("ord_dtl", lines[0], lines[1]), ("order_header", heads[0], heads[1])],
+        "table_name string, deleted bigint, remaining bigint",
+    )
+
+
+EXPORT_SCHEMA = (
+    "ORDER_DAY string, GROSS_AMOUNT decimal(22,2), TOTAL_DISCOUNT decimal(22,2), "
+    "NET_AMOUNT decimal(22,2), ORDER_COUNT bigint"
+)
+
+
+def export_report_json_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes daily sales as JSON and reads the file back."""
+    path = new_job_dir(spark, "export") + "/sales_daily.json"
+    export_json(sales_daily_job(spark, source_dir), path, order_by=["order_day"])
+    return read_json(spark, path, EXPORT_SCHEMA)
+
+
+def _intake(spark: SparkSession, source_dir: str) -> intake.Intake:
+    s = sources(spark, source_dir)
+    return intake.judge(read_requests(spark, source_dir), {n: s[n] for n in ingest.STORED})
+
+
+def validate_order_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _intake(spark, source_dir).shaped.select("request_id", "valid", "error_line")
+
+
+def parse_order_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _intake(spark, source_dir).parsed
+
+
+def order_request_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _intake(spark, source_dir).totals
+
+
+def assign_line_sequence_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _intake(spark, source_dir).numbered.select("request_id", "line_index", "ord_id", "seq")
+
+
+def request_constraint_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _intake(spark, source_dir).checks
+
+
+def duplicate_order_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _intake(spark, source_dir).duplicates
+
+
+def _intake_store(spark: SparkSession, source_dir: str) -> TableStore:
+    use_utc(spark)
+    st = TableStore(spark, new_job_dir(spark, "intake"), source_dir, INTAKE_SPECS)
+    ingest.ingest(spark, st, read_requests(spark, source_dir), "batch", intake_time())
+    return st
+
+
+def order_intake_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes in every request as one batch; returns one outcome per request."""
+    return ingest.stored_outcomes(_intake_store(spark, source_dir))
+
+
+def intake_order_headers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _appended(_intake_store(spark, source_dir), "order_header")
+
+
+def intake_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _intake_store(spark, source_dir)
+    return _appended(st, "ord_dtl")
+
+
+def _appended(st: TableStore, name: str) -> DataFrame:
+    """Rows the store's commits appended to a table (not the base rows)."""
+    parts = [st._part(c) for c in st.changes() if c.table_name == name and c.kind == "append"]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

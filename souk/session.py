@@ -5,11 +5,14 @@ order requests with an explicit zone are converted to UTC.  Jobs that write
 (refresh runs, intake stores, quality tables, exports) put their output under
 a shared working folder.  That folder is the session setting
 ``spark.souk.workdir`` when present, else ``<spark.checkpoint.dir>/souk``; on a
-cluster both must name shared storage that every executor can reach.
+cluster both must name shared storage that every executor can reach.  Only a
+local session (master ``local[...]``) without either falls back to a private
+temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,6 +64,11 @@ def workdir(spark: SparkSession) -> str:
     base = checkpoint_dir(spark)
     if base:
         return base.rstrip("/") + "/souk"
+    if spark.sparkContext.master.startswith("local"):
+        # A local session has no cluster to share with: a private folder will do.
+        local = tempfile.mkdtemp(prefix="souk-work-")
+        spark.conf.set(WORKDIR_CONF, local)
+        return local
     raise ValueError(
         f"no shared working folder: set {WORKDIR_CONF} or spark.checkpoint.dir on the session"
     )

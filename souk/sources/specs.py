@@ -242,3 +242,31 @@ PERIODS = [
 
 # User types (id, name); the store has no table for them either.
 USER_TYPES = [(1, "Admin"), (2, "Customer"), (3, "Seller")]
+
+# What intake records per request, and the hourly request counts it keeps.
+INTAKE_OUTCOME = TableSpec(
+    "intake_outcome",
+    [
+        ("request_id", LONG),
+        ("outcome", TEXT),
+        ("status", T.IntegerType()),
+        ("ord_id", LONG),
+        ("total_amount", dec(20, 2)),
+        ("total_discount", dec(20, 2)),
+        ("error_line", T.IntegerType()),
+        ("received_at", TS),
+    ],
+    keys=[("request_id",)],
+)
+INTAKE_HOURLY = TableSpec(
+    "intake_hourly",
+    [
+        ("hour_start", TS),
+        ("requests", LONG),
+        ("accepted", LONG),
+        ("invalid", LONG),
+        ("duplicate", LONG),
+        ("constraint_failed", LONG),
+    ],
+)
+INTAKE_SPECS = {**SPECS, "intake_outcome": INTAKE_OUTCOME, "intake_hourly": INTAKE_HOURLY}
