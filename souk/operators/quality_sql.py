@@ -49,8 +49,8 @@ def _required(spec: TableSpec) -> list[str]:
 
 def _domains(spec: TableSpec) -> list[str]:
     out = [
-        f"SELECT DISTINCT '{spec.name}', 'width:{c}', {_row_key(spec)}, CAST(octet_length(CAST({c} AS BLOB)) AS VARCHAR) "
-        f"FROM {spec.name} WHERE octet_length(CAST({c} AS BLOB)) > {n}"
+        f"SELECT DISTINCT '{spec.name}', 'width:{c}', {_row_key(spec)}, CAST(strlen(CAST({c} AS VARCHAR)) AS VARCHAR) "
+        f"FROM {spec.name} WHERE strlen(CAST({c} AS VARCHAR)) > {n}"
         for c, n in spec.text_bytes.items()
     ]
     out += [

@@ -18,6 +18,7 @@ from souk.operators import ingest, intake, quality
 from souk.plans import analytics, refresh, reports
 from souk.plans.warehouse import Warehouse, build_warehouse, lookup_dimensions
 from souk.session import new_job_dir, use_utc
+from souk.streaming import intake_stream, sales_incremental
 from souk.sources.export import export_json, read_json
 from souk.sources.specs import INTAKE_SPECS, LOOKUPS
 from souk.sources.store import TableStore, delete_rows
@@ -284,3 +285,30 @@ def _appended(st: TableStore, name: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def order_intake_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes in the requests as a stream (every file available now); returns the stored outcomes."""
+    use_utc(spark)
+    root = new_job_dir(spark, "intake_stream")
+    st = TableStore(spark, root, source_dir, INTAKE_SPECS)
+    intake_stream.run_intake_stream(spark, source_dir, st, f"{root}/checkpoint")
+    return ingest.stored_outcomes(st)
+
+
+def intake_monitor_hourly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request counts per arrival hour and outcome, kept by the intake stream."""
+    use_utc(spark)
+    root = new_job_dir(spark, "intake_stream")
+    st = TableStore(spark, root, source_dir, INTAKE_SPECS)
+    intake_stream.run_intake_stream(spark, source_dir, st, f"{root}/checkpoint")
+    return ingest.hourly_monitor(st)
+
+
+def sales_daily_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales folded from order headers read as a stream."""
+    use_utc(spark)
+    root = new_job_dir(spark, "sales_stream")
+    st = sales_incremental.state_store(spark, root)
+    sales_incremental.run_sales_stream(spark, source_dir, st, f"{root}/checkpoint")
+    return sales_incremental.daily_sales(st)

@@ -175,3 +175,19 @@ def delete_rows(
     store.commit({name: ("replace", kept)}, tag)
     remaining = store.table(name).count()
     return before - remaining, remaining
+
+
+def append_rows(store: TableStore, name: str, rows: DataFrame, as_of: str, tag: str) -> DataFrame:
+    """Append rows that name only some columns; returns them as stored.
+
+    Omitted audit times become ``as_of``; every other omitted column is null.
+    """
+    t = F.lit(as_of).cast("timestamp_ntz")
+    filled = rows
+    for c in ("created_at", "updated_at"):
+        if c not in rows.columns:
+            filled = filled.withColumn(c, t)
+    seq = store.commit({name: ("append", filled)}, tag)
+    if seq is None:
+        seq = next(c.seq for c in store.changes() if c.tag == tag and c.table_name == name)
+    return store._part(Change(seq, tag, name, "append"))
