@@ -14,15 +14,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators import ingest, intake, quality
-from souk.plans import analytics, refresh, reports
+from souk.operators import generate, ingest, intake, quality
+from souk.plans import analytics, learning, refresh, reports
 from souk.plans.warehouse import Warehouse, build_warehouse, lookup_dimensions
 from souk.session import new_job_dir, use_utc
 from souk.streaming import intake_stream, sales_incremental
 from souk.sources.export import export_json, read_json
-from souk.sources.specs import INTAKE_SPECS, LOOKUPS
-from souk.sources.store import TableStore, delete_rows
-from souk.sources.tables import profile_sources, read_requests, read_sources
+from souk.sources.specs import INTAKE_SPECS, LOOKUPS, SPECS
+from souk.sources.store import TableStore, conform, delete_rows
+from souk.sources.tables import profile_sources, read_requests, read_sources, read_table
 
 AS_OF = "2026-07-01 00:00:00"
 
@@ -312,3 +312,123 @@ def sales_daily_incremental_job(spark: SparkSession, source_dir: str) -> DataFra
     st = sales_incremental.state_store(spark, root)
     sales_incremental.run_sales_stream(spark, source_dir, st, f"{root}/checkpoint")
     return sales_incremental.daily_sales(st)
+
+
+SEED = 20260701
+
+
+def _sizes(s: dict[str, DataFrame]) -> dict[str, int]:
+    """Generator sizes taken from the tables."""
+    users = s["app_user"].groupBy("usr_type_id").count().collect()
+    by_type = {r["usr_type_id"]: r["count"] for r in users}
+    return {
+        "customers": int(by_type.get(2, 0)),
+        "sellers": int(by_type.get(3, 0)),
+        "shops": s["shop"].count(),
+        "products": s["product"].count(),
+        "orders": s["order_header"].select("ord_id").distinct().count(),
+        "campaigns": s["campaign"].count(),
+    }
+
+
+def generate_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    n = _sizes(sources(spark, source_dir))
+    return generate.generate_users(spark, n["customers"], n["sellers"], SEED, AS_OF).select(
+        "usr_id", "username", "password", "name", "email", "tel1", "usr_type_id"
+    )
+
+
+def generate_shops_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return generate.generate_shops(s["app_user"], s["shop"], 100, SEED, AS_OF).select(
+        "shop_id", "usr_id", "shop_name", "rating_avg"
+    )
+
+
+def generate_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, AS_OF).select(
+        "prd_id", "name", "price", "stock", "discount", "cat_id", "prd_type_id", "shop_id"
+    )
+
+
+def generate_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    n = s["order_header"].select("ord_id").distinct().count()
+    return generate.generate_orders(s["app_user"], n, AS_OF, SEED).select(
+        "ord_id", "order_date", "total_amount", "total_discount", "usr_id", "pay_stat_id"
+    )
+
+
+def generate_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    orders = generate.generate_orders(s["app_user"], s["order_header"].select("ord_id").distinct().count(), AS_OF, SEED)
+    products = generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, AS_OF)
+    return generate.generate_order_lines(orders, products, SEED, AS_OF).select(
+        "ord_id", "seq", "qty", "unit_price", "discount", "comment_text", "rating", "prd_id", "shp_stat_id"
+    )
+
+
+def generate_campaigns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return generate.generate_campaigns(spark, s["campaign"].count(), AS_OF, SEED).select(
+        "cmp_id", "name", "discount", "start_date", "end_date", "period_id"
+    )
+
+
+def generate_campaign_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    campaigns = generate.generate_campaigns(spark, s["campaign"].count(), AS_OF, SEED)
+    products = generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, AS_OF)
+    return generate.generate_campaign_products(campaigns, products, SEED, AS_OF).select("cmp_id", "seq", "prd_id")
+
+
+GENERATED = ["app_user", "shop", "product", "order_header", "ord_dtl", "campaign", "cmp_prd"]
+
+
+def synthetic_warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generates a marketplace the size of the tables, checks it and loads it through a refresh."""
+    s = sources(spark, source_dir)
+    n = _sizes(s)
+    out = new_job_dir(spark, "synthetic")
+    data = f"{out}/tables"
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        conform(df, SPECS[name]).write.mode("overwrite").parquet(f"{data}/{name}.parquet")
+        return read_table(spark, data, SPECS[name])
+
+    users = save("app_user", generate.generate_users(spark, n["customers"], n["sellers"], SEED, AS_OF))
+    no_shops = spark.createDataFrame([], SPECS["shop"].schema)
+    shops = save("shop", generate.generate_shops(users, no_shops, n["shops"], SEED, AS_OF))
+    products = save("product", generate.generate_products(s["prd_type"], shops, n["products"], SEED, AS_OF))
+    orders = save("order_header", generate.generate_orders(users, n["orders"], AS_OF, SEED))
+    save("ord_dtl", generate.generate_order_lines(orders, products, SEED, AS_OF))
+    campaigns = save("campaign", generate.generate_campaigns(spark, n["campaigns"], AS_OF, SEED))
+    save("cmp_prd", generate.generate_campaign_products(campaigns, products, SEED, AS_OF))
+    for name in LOOKUPS:
+        save(name, s[name])
+
+    generated = read_sources(spark, data)
+    quality.all_violations(generated).write.mode("overwrite").parquet(f"{out}/violations")
+    refresh.refresh_warehouse(spark, generated, f"{out}/warehouse")
+    violations = spark.read.parquet(f"{out}/violations").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("violations")
+    )
+    rows = spark.createDataFrame(
+        [(name, generated[name].count()) for name in GENERATED], "table_name string, rows bigint"
+    )
+    return rows.join(violations, "table_name", "left").select(
+        "table_name", "rows", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
+    )
+
+
+def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.customer_segments(warehouse(spark, source_dir).fact_order, AS_OF)
+
+
+def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.product_recommendations(warehouse(spark, source_dir), 5, 5)
+
+
+def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return learning.demand_forecast(warehouse(spark, source_dir), AS_OF, 28, 8)
