@@ -60,19 +60,23 @@ def read_staged(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
     return {n: spark.read.schema(SPECS[n].schema).parquet(f"{staging_dir}/{n}") for n in CHANGING}
 
 
+ROWS_PER_FILE = 5_000_000
+
+
 def write_fact(df: DataFrame, path: str) -> None:
     """Write a fact partitioned by order month.
 
-    Range partitioning on (month, order id) gives each task a contiguous slice,
-    so a month is spread over several balanced tasks and each task writes few
-    month folders; sorting by order time inside lets Parquet row-group
-    statistics skip data for date filters.
+    Both facts come out of a shuffle on the order id, so their tasks are
+    already balanced (no month can pile up in one task) and no further
+    shuffle or sampling pass is needed: each task sorts its rows by month and
+    order time and writes one file per month it holds.  The time order lets
+    Parquet row-group statistics skip data for date filters.
     """
     (
         df.withColumn("order_month", month_start("order_date"))
-        .repartitionByRange("order_month", "ord_id")
         .sortWithinPartitions("order_month", "order_date")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("order_month")
         .parquet(path)
     )
