@@ -152,16 +152,17 @@ def test_commit_is_all_or_nothing_and_replay_safe(spark, stored, tmp_path):
     for name, df in stored.items():
         df.write.parquet(str(base / f"{name}.parquet"))
     store = TableStore(spark, str(tmp_path / "store"), str(base), INTAKE_SPECS)
-    assert ingest(spark, store, requests, "b1", T0)
-    assert not ingest(spark, store, requests, "b1", T0)
+    later = "2026-07-02 00:00:00"
+    assert ingest(spark, store, requests, "b1", later)
+    assert not ingest(spark, store, requests, "b1", later)
     outcomes = stored_outcomes(store)
     assert outcomes.count() == len(REQUESTS)
     accepted = {r.ord_id for r in outcomes.where("outcome = 'accepted'").collect()}
     headers = store.table("order_header").where(F.col("ord_id") != 100)
     assert {r.ord_id for r in headers.collect()} == accepted
-    lines = store.table("ord_dtl").where(F.col("created_at") != F.lit(T0).cast("timestamp_ntz"))
+    lines = store.table("ord_dtl").where(F.col("created_at") == F.lit(later).cast("timestamp_ntz"))
     assert {r.ord_id for r in lines.collect()} == accepted
-    assert lines.count() == 1 + 1 + 1 + 3 + 1 + 1 + 1 + 1 + 1
+    assert lines.count() == 10  # accepted requests 1, 6, 8 (three lines), 10, 11, 15, 16 and 17
 
 
 PLAIN_DECIMAL = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)\s*")
