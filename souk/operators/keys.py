@@ -32,7 +32,7 @@ def assign_surrogate_keys(
         return members.withColumn(key, F.lit(None).cast("bigint")).select(key, *members.columns)
     buckets = max(1, -(-n // rows_per_bucket))
     width = (int(hi) - int(lo)) // buckets + 1
-    bucket = F.floor((F.col(natural_key) - F.lit(int(lo))) / F.lit(width)).cast("bigint")
+    bucket = F.expr(f"(`{natural_key}` - {int(lo)}) div {width}").cast("bigint")
     tagged = members.withColumn("__bucket", bucket)
     counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

@@ -7,7 +7,7 @@ history.  Dimension joins go through ``broadcast_if_small``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions.cleaning import day_cutoff
@@ -115,7 +115,9 @@ def recent_order_lines(w: Warehouse, as_of: str, days: int = 90, limit: float |
     descending, order id descending, line number ascending; the sort and
     limit run as one top-k.  ``list_price`` is the catalogue price.
     """
+    n = row_limit(limit)
     lines = w.fact_order_line.where(F.col("order_date") >= day_cutoff(as_of, days))
+    lines = lines.where(F.col("order_date") >= F.lit(_oldest_needed_day(lines, n)).cast("timestamp_ntz"))
     e = _enriched_lines(w, lines)
     gross = F.col("qty") * F.col("unit_price")
     out = e.select(
@@ -128,9 +130,24 @@ def recent_order_lines(w: Warehouse, as_of: str, days: int = 90, limit: float |
             for c in RECENT_COLUMNS
         ]
     )
-    return out.orderBy(F.col("order_date").desc(), F.col("ord_id").desc(), F.col("seq").asc()).limit(
-        row_limit(limit)
-    )
+    return out.orderBy(F.col("order_date").desc(), F.col("ord_id").desc(), F.col("seq").asc()).limit(n)
+
+
+def _oldest_needed_day(lines: DataFrame, n: int):
+    """The oldest day whose lines can still be among the newest ``n``.
+
+    Counting lines per day is one small aggregate; keeping only lines from
+    that day on leaves the final sort about ``n`` rows instead of the whole
+    look-back window.
+    """
+    if n <= 0:
+        return "9999-12-31"
+    per_day = lines.groupBy(F.to_date("order_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    # One row per day of the window, so a running sum over a single partition is cheap.
+    newer = F.sum("n").over(Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    enough = per_day.select("day", F.coalesce(newer, F.lit(0)).alias("newer")).where(F.col("newer") < n)
+    first = enough.agg(F.min("day")).first()[0]
+    return str(first) if first is not None else "0001-01-01"
 
 
 def sales_daily(fact_orders: DataFrame, as_of: str, days: int = 180) -> DataFrame:

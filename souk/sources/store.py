@@ -94,9 +94,10 @@ class TableStore:
         else:
             current = self._part(changes[start])
             tail = changes[start + 1 :]
-        appended = [self._part(c) for c in tail if c.kind == "append"]
-        for part in appended:
-            current = current.unionByName(part)
+        paths = [f"{self._commit_dir(c.seq)}/{c.table_name}" for c in tail if c.kind == "append"]
+        if paths:
+            # One scan over every appended part, however many commits there are.
+            current = current.unionByName(self.spark.read.schema(spec.schema).parquet(*paths))
         return current
 
     def _part(self, c: Change) -> DataFrame:
