@@ -10,12 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from souk.functions.cleaning import day_cutoff
+from souk.functions.cleaning import day_cutoff, month_start
 from souk.operators.joins import broadcast_if_small
 from souk.plans.warehouse import Warehouse
 from souk.sources.specs import PERIODS
 
 
+def since(df: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Rows with order_date at or after the cutoff; no upper bound.
+
+    Facts read from a published run carry the ``order_month`` partition
+    column; the matching month predicate lets the scan skip older months,
+    which a filter on the time alone does not do.
+    """
+    cutoff = day_cutoff(as_of, days)
+    out = df.where(F.col("order_date") >= cutoff)
+    if "order_month" in df.columns:
+        out = out.where(F.col("order_month") >= month_start(cutoff))
+    return out
+
+
 def _names(df: DataFrame, id_col: str, out: str) -> DataFrame:
     return F.broadcast(df.select(F.col(id_col), F.col("name").alias(out)))
 
@@ -116,7 +130,7 @@ def recent_order_lines(w: Warehouse, as_of: str, days: int = 90, limit: float |
     limit run as one top-k.  ``list_price`` is the catalogue price.
     """
     n = row_limit(limit)
-    lines = w.fact_order_line.where(F.col("order_date") >= day_cutoff(as_of, days))
+    lines = since(w.fact_order_line, as_of, days)
     lines = lines.where(F.col("order_date") >= F.lit(_oldest_needed_day(lines, n)).cast("timestamp_ntz"))
     e = _enriched_lines(w, lines)
     gross = F.col("qty") * F.col("unit_price")
@@ -152,7 +166,7 @@ def _oldest_needed_day(lines: DataFrame, n: int):
 
 def sales_daily(fact_orders: DataFrame, as_of: str, days: int = 180) -> DataFrame:
     """Per UTC day since the cutoff: gross, discount, net and order count, oldest first."""
-    kept = fact_orders.where(F.col("order_date") >= day_cutoff(as_of, days))
+    kept = since(fact_orders, as_of, days)
     return (
         kept.groupBy(F.to_date("order_date").alias("order_day"))
         .agg(
