@@ -282,24 +282,54 @@ class Warehouse:
         return {n: getattr(self, n) for n in self.table_names()}
 
 
-def build_warehouse(sources: dict[str, DataFrame], previous: Warehouse | None = None) -> Warehouse:
-    """Lazily build every warehouse table from the source tables."""
-    s = sources
-    d_shop = dim_shop(s["shop"], previous.dim_shop if previous else None)
-    d_product = dim_product(s["product"], previous.dim_product if previous else None)
-    d_campaign = dim_campaign(s["campaign"], previous.dim_campaign if previous else None)
-    f_order = fact_order(s["order_header"])
-    f_line = fact_order_line(s["ord_dtl"], f_order, s["product"], s["shop"], d_product, d_shop)
-    return Warehouse(
-        category=s["category"],
-        prd_type=s["prd_type"],
-        pay_stat=s["pay_stat"],
-        shp_stat=s["shp_stat"],
-        dim_date=dim_date(s["order_header"], s["campaign"]),
-        dim_shop=d_shop,
-        dim_product=d_product,
-        dim_campaign=d_campaign,
-        campaign_bridge=campaign_bridge(s["cmp_prd"]),
-        fact_order=f_order,
-        fact_order_line=f_line,
+class LazyWarehouse:
+    """Warehouse tables built from source tables on first use.
+
+    Building a dimension runs a small action (the key range of its new
+    members), so a report that only reads the order fact never pays for the
+    dimensions.
+    """
+
+    def __init__(self, sources: dict[str, DataFrame], previous: Warehouse | None = None):
+        self.s = sources
+        self.previous = previous
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = build()
+        return self._built[name]
+
+    def _prior(self, name: str) -> DataFrame | None:
+        return getattr(self.previous, name) if self.previous is not None else None
+
+    category = property(lambda self: self.s["category"])
+    prd_type = property(lambda self: self.s["prd_type"])
+    pay_stat = property(lambda self: self.s["pay_stat"])
+    shp_stat = property(lambda self: self.s["shp_stat"])
+    campaign_bridge = property(lambda self: self._once("bridge", lambda: campaign_bridge(self.s["cmp_prd"])))
+    dim_date = property(lambda self: self._once("date", lambda: dim_date(self.s["order_header"], self.s["campaign"])))
+    dim_shop = property(lambda self: self._once("shop", lambda: dim_shop(self.s["shop"], self._prior("dim_shop"))))
+    dim_product = property(
+        lambda self: self._once("product", lambda: dim_product(self.s["product"], self._prior("dim_product")))
+    )
+    dim_campaign = property(
+        lambda self: self._once("campaign", lambda: dim_campaign(self.s["campaign"], self._prior("dim_campaign")))
+    )
+    fact_order = property(lambda self: self._once("order", lambda: fact_order(self.s["order_header"])))
+    fact_order_line = property(
+        lambda self: self._once(
+            "line",
+            lambda: fact_order_line(
+                self.s["ord_dtl"], self.fact_order, self.s["product"], self.s["shop"], self.dim_product, self.dim_shop
+            ),
+        )
     )
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {n: getattr(self, n) for n in Warehouse.table_names()}
+
+
+def build_warehouse(sources: dict[str, DataFrame], previous: Warehouse | None = None) -> LazyWarehouse:
+    """Every warehouse table over the source tables, each built when first read."""
+    return LazyWarehouse(sources, previous)
