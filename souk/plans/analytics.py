@@ -224,30 +224,27 @@ def stock_cover(w: Warehouse, as_of: str, days: int = 30) -> DataFrame:
     )
 
 
-def campaign_window_sales(w: Warehouse) -> DataFrame:
-    """Sales of each campaign's products between the campaign's start and end.
-
-    A range join done as equi-joins on (product, day): days strictly inside a
-    campaign are covered whole, so they use lines pre-aggregated per product
-    and day; only the first and last day compare exact times, against lines
-    pre-aggregated per product and order time.  No line is paired with every
-    campaign of its product.
+def window_sales(windows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sales of a product inside a time window, for many (id, product, window) rows.
+
+    ``windows`` holds (cmp_id, prd_id, prd_key, start_date, end_date); a line
+    counts when its product matches and its order time lies in the window,
+    ends included.  A range join done as equi-joins on (product, day): days
+    strictly inside a window are covered whole, so they use lines
+    pre-aggregated per product and day; only the first and last day compare
+    exact times, against lines pre-aggregated per product and order time.  No
+    line is paired with every window of its product.  Returns (cmp_id, prd_id,
+    n, units, net) for windows with at least one line.
     """
-    pairs = (
-        w.campaign_bridge.select("cmp_id", "prd_id")
-        .distinct()
-        .join(broadcast_if_small(w.dim_campaign.select("cmp_id", "start_date", "end_date")), "cmp_id")
-        .join(broadcast_if_small(w.dim_product.select("prd_id", "prd_key")), "prd_id")
-    )
     points = (
-        w.fact_order_line.where(F.col("order_date").isNotNull())
+        lines.where(F.col("order_date").isNotNull())
         .groupBy("prd_key", "order_date")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("units"), F.sum("line_amount").alias("net"))
     )
     daily = points.groupBy("prd_key", F.to_date("order_date").alias("day")).agg(
         F.sum("n").alias("n"), F.sum("units").alias("units"), F.sum("net").alias("net")
     )
-    live = pairs.where(F.col("start_date") <= F.col("end_date")).select(
+    live = windows.where(F.col("start_date") <= F.col("end_date")).select(
         "cmp_id", "prd_id", "prd_key", "start_date", "end_date",
         F.to_date("start_date").alias("d0"), F.to_date("end_date").alias("d1"),
     )
@@ -263,15 +260,68 @@ def campaign_window_sales(w: Warehouse) -> DataFrame:
         .where(F.col("order_date").between(F.col("start_date"), F.col("end_date")))
         .select("cmp_id", "prd_id", "n", "units", "net")
     )
-    sums = inner.unionByName(edges).groupBy("cmp_id", "prd_id").agg(
+    return inner.unionByName(edges).groupBy("cmp_id", "prd_id").agg(
         F.sum("n").alias("n"), F.sum("units").alias("units"), F.sum("net").alias("net")
     )
+
+
+def _campaign_windows(w: Warehouse) -> DataFrame:
+    return (
+        w.campaign_bridge.select("cmp_id", "prd_id")
+        .distinct()
+        .join(broadcast_if_small(w.dim_campaign.select("cmp_id", "start_date", "end_date")), "cmp_id")
+        .join(broadcast_if_small(w.dim_product.select("prd_id", "prd_key")), "prd_id")
+    )
+
+
+def _zero(c: str, t: str):
+    return F.coalesce(F.col(c), F.lit(0)).cast(t)
+
+
+def campaign_window_sales(w: Warehouse) -> DataFrame:
+    """Sales of each campaign's products between the campaign's start and end, both included."""
+    pairs = _campaign_windows(w)
+    sums = window_sales(pairs, w.fact_order_line)
     return pairs.select("cmp_id", "prd_id").join(sums, ["cmp_id", "prd_id"], "left").select(
         "cmp_id",
         "prd_id",
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("line_count"),
-        F.coalesce(F.col("units"), F.lit(0)).cast("decimal(28,4)").alias("units"),
-        F.coalesce(F.col("net"), F.lit(0)).cast("decimal(22,2)").alias("net_amount"),
+        _zero("n", "bigint").alias("line_count"),
+        _zero("units", "decimal(28,4)").alias("units"),
+        _zero("net", "decimal(22,2)").alias("net_amount"),
+    )
+
+
+def campaign_uplift(w: Warehouse) -> DataFrame:
+    """Each campaign product's sales during the campaign against an equally long stretch just before it.
+
+    The stretch before ends one microsecond before the start and is as long
+    as the campaign.  Campaigns without valid dates sell nothing in either.
+    unit_uplift = units during / units before - 1, null when nothing sold before.
+    """
+    pairs = _campaign_windows(w)
+    length = F.col("end_date").cast("timestamp").cast("double") - F.col("start_date").cast("timestamp").cast("double")
+    before = pairs.where(F.col("start_date") <= F.col("end_date")).select(
+        "cmp_id", "prd_id", "prd_key",
+        (F.col("start_date") - F.make_dt_interval(secs=length)).alias("start_date"),
+        (F.col("start_date") - F.expr("INTERVAL 0.000001 SECOND")).alias("end_date"),
+    )
+    during = window_sales(pairs, w.fact_order_line)
+    prior = window_sales(before, w.fact_order_line).select(
+        "cmp_id", "prd_id", F.col("units").alias("b_units"), F.col("net").alias("b_net")
+    )
+    j = pairs.select("cmp_id", "prd_id").join(during, ["cmp_id", "prd_id"], "left").join(
+        prior, ["cmp_id", "prd_id"], "left"
+    )
+    units = _zero("units", "decimal(28,4)")
+    b_units = _zero("b_units", "decimal(28,4)")
+    return j.select(
+        "cmp_id",
+        "prd_id",
+        units.alias("units_during"),
+        _zero("net", "decimal(22,2)").alias("net_during"),
+        b_units.alias("units_before"),
+        _zero("b_net", "decimal(22,2)").alias("net_before"),
+        F.when(b_units != 0, units.cast("double") / b_units.cast("double") - 1).alias("unit_uplift"),
     )
 
 

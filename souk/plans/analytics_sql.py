@@ -130,3 +130,21 @@ SELECT g.order_day, g.pay_stat_id, nullif(p.name, '') AS pay_stat_name, g.order_
        g.order_count / sum(g.order_count) OVER (PARTITION BY g.order_day) AS share
 FROM g LEFT JOIN pay_stat p ON p.pay_stat_id = g.pay_stat_id"""
 )
+
+CAMPAIGN_UPLIFT_SQL = over_warehouse(
+    """
+, pairs AS (SELECT DISTINCT b.cmp_id, b.prd_id, c.start_date, c.end_date, p.prd_key
+            FROM cmp_prd b JOIN dim_campaign c ON c.cmp_id = b.cmp_id JOIN dim_product p ON p.prd_id = b.prd_id),
+during AS (SELECT x.cmp_id, x.prd_id, sum(f.qty) AS u, sum(f.line_amount) AS n FROM pairs x JOIN fact_order_line f
+           ON f.prd_key = x.prd_key AND f.order_date BETWEEN x.start_date AND x.end_date GROUP BY 1, 2),
+prior AS (SELECT x.cmp_id, x.prd_id, sum(f.qty) AS u, sum(f.line_amount) AS n FROM pairs x JOIN fact_order_line f
+          ON f.prd_key = x.prd_key AND x.start_date <= x.end_date
+          AND f.order_date BETWEEN x.start_date - (x.end_date - x.start_date) AND x.start_date - INTERVAL 1 MICROSECOND
+          GROUP BY 1, 2)
+SELECT x.cmp_id, x.prd_id, coalesce(d.u, 0) AS units_during, coalesce(d.n, 0) AS net_during,
+       coalesce(p.u, 0) AS units_before, coalesce(p.n, 0) AS net_before,
+       CASE WHEN coalesce(p.u, 0) <> 0 THEN CAST(coalesce(d.u, 0) AS DOUBLE) / CAST(p.u AS DOUBLE) - 1 END AS unit_uplift
+FROM (SELECT DISTINCT cmp_id, prd_id FROM pairs) x
+LEFT JOIN during d ON d.cmp_id = x.cmp_id AND d.prd_id = x.prd_id
+LEFT JOIN prior p ON p.cmp_id = x.cmp_id AND p.prd_id = x.prd_id"""
+)

@@ -432,3 +432,7 @@ def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return learning.demand_forecast(warehouse(spark, source_dir), AS_OF, 28, 8)
+
+
+def campaign_uplift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.campaign_uplift(warehouse(spark, source_dir))

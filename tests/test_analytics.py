@@ -20,6 +20,7 @@ CASES = [
     ("late_entry_audit_job", analytics_sql.LATE_ENTRY_AUDIT_SQL),
     ("header_line_reconciliation_job", analytics_sql.HEADER_LINE_RECONCILIATION_SQL),
     ("payment_status_daily_job", analytics_sql.PAYMENT_STATUS_DAILY_SQL),
+    ("campaign_uplift_job", analytics_sql.CAMPAIGN_UPLIFT_SQL),
 ]
 
 
