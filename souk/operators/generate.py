@@ -40,18 +40,24 @@ def _days(n) -> F.Column:
     return F.make_dt_interval(n.cast("int") if isinstance(n, F.Column) else F.lit(n))
 
 
-def generate_users(spark: SparkSession, customers: int, sellers: int, seed: int, as_of: str) -> DataFrame:
+def generate_users(
+    spark: SparkSession, customers: int, sellers: int, seed: int, as_of: str, roles: str = "blocks"
+) -> DataFrame:
     """One admin (id 1), then ``customers`` customers, then ``sellers`` sellers.
 
-    Name, username, e-mail and phone are functions of the id alone.
+    Name, username, e-mail and phone are functions of the id alone.  With
+    ``roles="mod3"`` the user type is instead ``id % 3 + 1`` for every id.
     """
     ids = spark.range(1, 2 + customers + sellers).select(F.col("id").alias("usr_id"))
-    kind = (
-        F.when(F.col("usr_id") == 1, F.lit(1))
-        .when(F.col("usr_id") <= 1 + customers, F.lit(2))
-        .otherwise(F.lit(3))
-        .cast("bigint")
-    )
+    if roles == "mod3":
+        kind = (F.pmod(F.col("usr_id"), F.lit(3)) + 1).cast("bigint")
+    else:
+        kind = (
+            F.when(F.col("usr_id") == 1, F.lit(1))
+            .when(F.col("usr_id") <= 1 + customers, F.lit(2))
+            .otherwise(F.lit(3))
+            .cast("bigint")
+        )
     label = F.when(kind == 1, "Admin").when(kind == 2, "Customer").otherwise("Seller")
     return ids.select(
         "usr_id",
@@ -89,8 +95,13 @@ def generate_shops(users: DataFrame, shops: DataFrame, n: int, seed: int, as_of:
     )
 
 
-def generate_products(prd_type: DataFrame, shops: DataFrame, n: int, seed: int, as_of: str) -> DataFrame:
-    """``n`` products: a category that has types, a type within it, a shop, price, stock, discount."""
+def generate_products(
+    prd_type: DataFrame, shops: DataFrame, n: int, seed: int, as_of: str, whole_prices: bool = False
+) -> DataFrame:
+    """``n`` products: a category that has types, a type within it, a shop, price, stock, discount.
+
+    Prices are k + 0.99 for a whole k from 20 to 199, or k itself with ``whole_prices``.
+    """
     per_cat = prd_type.groupBy("cat_id").agg(F.count(F.lit(1)).alias("n_types"))
     cats = assign_surrogate_keys(per_cat, "cat_id", "cat_index")
     n_cats = cats.count()
@@ -111,7 +122,9 @@ def generate_products(prd_type: DataFrame, shops: DataFrame, n: int, seed: int,
     return shopped.select(
         "prd_id",
         "name",
-        (whole(seed, "p_price", 20, 199, "prd_id") + F.lit(0.99)).cast("decimal(10,2)").alias("price"),
+        (whole(seed, "p_price", 20, 199, "prd_id") + F.lit(0.0 if whole_prices else 0.99)).cast("decimal(10,2)").alias(
+            "price"
+        ),
         whole(seed, "p_stock", 10, 499, "prd_id").alias("stock"),
         whole(seed, "p_discount", 0, 19, "prd_id").cast("decimal(5,2)").alias("discount"),
         "cat_id",
@@ -149,8 +162,13 @@ def generate_orders(users: DataFrame, n: int, as_of: str, seed: int) -> DataFram
     )
 
 
-def generate_order_lines(orders: DataFrame, products: DataFrame, seed: int, as_of: str) -> DataFrame:
-    """1 to 5 lines per order at the product's price; shipping, comment and rating follow payment."""
+def generate_order_lines(
+    orders: DataFrame, products: DataFrame, seed: int, as_of: str, max_qty: int = 5
+) -> DataFrame:
+    """1 to 5 lines per order at the product's price; shipping, comment and rating follow payment.
+
+    Quantities are whole numbers from 1 to ``max_qty``.
+    """
     n_products = products.count()
     lines = orders.select(
         "ord_id", "pay_stat_id", F.explode(F.sequence(F.lit(1), whole(seed, "l_count", 1, 5, "ord_id"))).alias("seq")
@@ -167,7 +185,7 @@ def generate_order_lines(orders: DataFrame, products: DataFrame, seed: int, as_o
     return out.select(
         "ord_id",
         "seq",
-        whole(seed, "l_qty", 1, 5, "ord_id", "seq").cast("decimal(18,4)").alias("qty"),
+        whole(seed, "l_qty", 1, max_qty, "ord_id", "seq").cast("decimal(18,4)").alias("qty"),
         F.col("unit_price").cast("decimal(10,2)").alias("unit_price"),
         F.floor(F.col("unit_price") * uniform(seed, "l_discount", "ord_id", "seq") * 0.1)
         .cast("decimal(5,2)")

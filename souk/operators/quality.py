@@ -26,7 +26,7 @@ from souk.sources.specs import SPECS, TableSpec
 VIOLATION_COLUMNS = ["table_name", "rule", "key", "detail"]
 
 
-def _union(parts: list[DataFrame], spark_like: DataFrame | None = None) -> DataFrame:
+def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -39,10 +39,6 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(n, t, True) for n, t in self.columns])
 
-    @property
-    def column_names(self) -> list[str]:
-        return [n for n, _ in self.columns]
-
     @property
     def key_columns(self) -> tuple[str, ...]:
         """Columns that identify a row in violation reports."""

@@ -92,3 +92,15 @@ def test_synthetic_load_has_no_violations(spark, tiny):
     assert set(out) == set(jobs.GENERATED)
     assert all(v == 0 for _, v in out.values())
     assert all(n > 0 for n, _ in out.values())
+
+
+def test_variants(spark, tiny):
+    u = generate.generate_users(spark, 10, 5, 1, AS_OF, roles="mod3").collect()
+    assert all(r.usr_type_id == r.usr_id % 3 + 1 for r in u)
+    s = read_sources(spark, tiny)
+    shops = generate.generate_shops(generate.generate_users(spark, 20, 10, 1, AS_OF), spark.createDataFrame([], SPECS["shop"].schema), 10, 1, AS_OF)
+    prods = generate.generate_products(s["prd_type"], shops, 50, 1, AS_OF, whole_prices=True)
+    assert all(float(r.price) == int(float(r.price)) for r in prods.collect())
+    orders = generate.generate_orders(generate.generate_users(spark, 20, 10, 1, AS_OF), 100, AS_OF, 1)
+    lines = generate.generate_order_lines(orders, prods, 1, AS_OF, max_qty=4).collect()
+    assert {int(r.qty) for r in lines} <= {1, 2, 3, 4}
