@@ -75,18 +75,19 @@ def generate_users(
 def generate_shops(users: DataFrame, shops: DataFrame, n: int, seed: int, as_of: str) -> DataFrame:
     """One shop each for the first ``n`` sellers (by usr_id) who have none; ids continue."""
     last = shops.agg(F.max("shop_id")).first()[0] or 0
-    free = (
+    sellers = (
         users.where(F.col("usr_type_id") == 3)
         .select("usr_id")
+        .distinct()
         .join(shops.select("usr_id"), "usr_id", "left_anti")
-        .orderBy("usr_id")
-        .limit(int(n))
     )
+    # Rank free sellers by usr_id with the distributed dense numbering; the first n get shops.
+    free = assign_surrogate_keys(sellers, "usr_id", "__rank").where(F.col("__rank") <= int(n))
     low_band = uniform(seed, "shop_band", "usr_id") < 0.3
     r = uniform(seed, "shop_rating", "usr_id")
     rating = F.when(low_band, F.round(F.lit(3.80) + r * 0.50, 2)).otherwise(F.round(F.lit(4.30) + r * 0.60, 2))
     return free.select(
-        (F.lit(last) + F.row_number().over(Window.orderBy("usr_id"))).cast("bigint").alias("shop_id"),
+        (F.lit(last) + F.col("__rank")).cast("bigint").alias("shop_id"),
         "usr_id",
         F.concat(F.lit("Shop "), F.col("usr_id").cast("string")).alias("shop_name"),
         rating.cast("decimal(3,2)").alias("rating_avg"),
