@@ -450,3 +450,39 @@ def approx_order_value_quantiles(fact_orders: DataFrame, accuracy: int = 10000)
         F.col("q")[1].cast("decimal(12,2)").alias("p90"),
         F.col("q")[2].cast("decimal(12,2)").alias("p99"),
     )
+
+
+def repeat_purchase_interval(w: Warehouse) -> DataFrame:
+    """Per customer and product bought on at least two days: the typical days between purchases.
+
+    Lines are first reduced to distinct (customer, product, day), so even the
+    busiest customer's favourite product adds at most one row per day; gaps
+    between consecutive purchase days then come from a window within each
+    pair.  median_gap_days is the exact median gap, next_expected the last
+    purchase day plus that median (rounded down).
+    """
+    ids = broadcast_if_small(w.dim_product.select("prd_key", "prd_id"))
+    days = (
+        w.fact_order_line.where(F.col("order_date").isNotNull())
+        .select("usr_id", "prd_key", F.to_date("order_date").alias("day"))
+        .distinct()
+        .join(ids, "prd_key")
+        .select("usr_id", "prd_id", "day")
+    )
+    pair = Window.partitionBy("usr_id", "prd_id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(pair)))
+    g = gaps.groupBy("usr_id", "prd_id").agg(
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.median("gap").alias("median_gap_days"),
+        F.avg("gap").alias("mean_gap_days"),
+        F.max("day").alias("last_purchase"),
+    )
+    return g.where(F.col("purchase_days") >= 2).select(
+        "usr_id",
+        "prd_id",
+        F.col("purchase_days").cast("bigint"),
+        F.col("median_gap_days").cast("double"),
+        F.col("mean_gap_days").cast("double"),
+        "last_purchase",
+        F.date_add("last_purchase", F.floor("median_gap_days").cast("int")).alias("next_expected"),
+    )

@@ -148,3 +148,14 @@ FROM (SELECT DISTINCT cmp_id, prd_id FROM pairs) x
 LEFT JOIN during d ON d.cmp_id = x.cmp_id AND d.prd_id = x.prd_id
 LEFT JOIN prior p ON p.cmp_id = x.cmp_id AND p.prd_id = x.prd_id"""
 )
+
+REPEAT_PURCHASE_INTERVAL_SQL = over_warehouse(
+    """
+, days AS (SELECT DISTINCT f.usr_id, p.prd_id, CAST(f.order_date AS DATE) AS day
+           FROM fact_order_line f JOIN dim_product p ON p.prd_key = f.prd_key WHERE f.order_date IS NOT NULL),
+gaps AS (SELECT usr_id, prd_id, day, day - lag(day) OVER (PARTITION BY usr_id, prd_id ORDER BY day) AS gap FROM days)
+SELECT usr_id, prd_id, count(*) AS purchase_days, CAST(median(gap) AS DOUBLE) AS median_gap_days,
+       avg(gap) AS mean_gap_days, max(day) AS last_purchase,
+       max(day) + CAST(floor(median(gap)) AS INTEGER) AS next_expected
+FROM gaps GROUP BY usr_id, prd_id HAVING count(*) >= 2"""
+)

@@ -436,3 +436,7 @@ def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def campaign_uplift_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.campaign_uplift(warehouse(spark, source_dir))
+
+
+def repeat_purchase_interval_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.repeat_purchase_interval(warehouse(spark, source_dir))

@@ -21,6 +21,7 @@ CASES = [
     ("header_line_reconciliation_job", analytics_sql.HEADER_LINE_RECONCILIATION_SQL),
     ("payment_status_daily_job", analytics_sql.PAYMENT_STATUS_DAILY_SQL),
     ("campaign_uplift_job", analytics_sql.CAMPAIGN_UPLIFT_SQL),
+    ("repeat_purchase_interval_job", analytics_sql.REPEAT_PURCHASE_INTERVAL_SQL),
 ]
 
 
