@@ -270,21 +270,11 @@ def order_intake_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def intake_order_headers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _appended(_intake_store(spark, source_dir), "order_header")
+    return _intake_store(spark, source_dir).appended("order_header")
 
 
 def intake_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = _intake_store(spark, source_dir)
-    return _appended(st, "ord_dtl")
-
-
-def _appended(st: TableStore, name: str) -> DataFrame:
-    """Rows the store's commits appended to a table (not the base rows)."""
-    parts = [st._part(c) for c in st.changes() if c.table_name == name and c.kind == "append"]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _intake_store(spark, source_dir).appended("ord_dtl")
 
 
 def order_intake_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -104,6 +104,18 @@ class TableStore:
         spec = self.specs[c.table_name]
         return self.spark.read.schema(spec.schema).parquet(f"{self._commit_dir(c.seq)}/{c.table_name}")
 
+    def appended(self, name: str, tag: str | None = None) -> DataFrame:
+        """Rows that commits appended to a table (all commits, or the one with ``tag``), base rows excluded."""
+        spec = self.specs[name]
+        paths = [
+            f"{self._commit_dir(c.seq)}/{name}"
+            for c in self.changes()
+            if c.table_name == name and c.kind == "append" and (tag is None or c.tag == tag)
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(*paths)
+
     def commit(self, changes: dict[str, tuple[str, DataFrame]], tag: str) -> int | None:
         """Write changes {table: (kind, rows)} as one commit; None when the tag is already committed.
 
@@ -188,7 +200,5 @@ def append_rows(store: TableStore, name: str, rows: DataFrame, as_of: str, tag:
     for c in ("created_at", "updated_at"):
         if c not in rows.columns:
             filled = filled.withColumn(c, t)
-    seq = store.commit({name: ("append", filled)}, tag)
-    if seq is None:
-        seq = next(c.seq for c in store.changes() if c.tag == tag and c.table_name == name)
-    return store._part(Change(seq, tag, name, "append"))
+    store.commit({name: ("append", filled)}, tag)
+    return store.appended(name, tag)
