@@ -63,17 +63,22 @@ class TableStore:
         self.root = root.rstrip("/")
         self.base_dir = base_dir
         self.specs = specs
+        self._known: list[Change] | None = None
 
     def _commit_dir(self, seq: int) -> str:
         return f"{self.root}/commits/c{seq:010d}"
 
     def changes(self) -> list[Change]:
-        """Every committed change, in commit order (read from the manifests only)."""
-        m = read_or_none(self.spark, f"{self.root}/commits/*/manifest", MANIFEST_SCHEMA)
-        if m is None:
-            return []
-        rows = m.orderBy("seq", "table_name").collect()
-        return [Change(r.seq, r.tag, r.table_name, r.kind) for r in rows]
+        """Every committed change, in commit order (read from the manifests only).
+
+        The list is read once and kept up to date by this object's own
+        commits, assuming it is the store's only writer.
+        """
+        if self._known is None:
+            m = read_or_none(self.spark, f"{self.root}/commits/*/manifest", MANIFEST_SCHEMA)
+            rows = [] if m is None else m.orderBy("seq", "table_name").collect()
+            self._known = [Change(r.seq, r.tag, r.table_name, r.kind) for r in rows]
+        return list(self._known)
 
     def committed_tags(self) -> set[str]:
         return {c.tag for c in self.changes()}
@@ -134,6 +139,7 @@ class TableStore:
             [(seq, tag, name, kind) for name, (kind, _) in changes.items()], MANIFEST_SCHEMA
         )
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{folder}/manifest")
+        self._known = None
         return seq
 
 
