@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality checks, spelled out per declared rule.
+"""Plain SQL (DuckDB dialect) for the quality checks, spelled out per declared rule.
 
 The statements are generated once from the table specs: one SELECT per rule,
 joined with UNION ALL.  Empty strings count as null, as the tables are read.

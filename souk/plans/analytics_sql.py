@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact analyses in ``souk.plans.analytics``."""
+"""Plain SQL (DuckDB dialect) for the exact analyses in ``souk.plans.analytics``."""
 
 from souk.plans.warehouse_sql import over_warehouse
 

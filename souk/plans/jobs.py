@@ -230,7 +230,7 @@ def export_report_json_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _intake(spark: SparkSession, source_dir: str) -> intake.Intake:
     s = sources(spark, source_dir)
-    return intake.judge(read_requests(spark, source_dir), {n: s[n] for n in ingest.STORED})
+    return intake.assess(read_requests(spark, source_dir), {n: s[n] for n in ingest.STORED})
 
 
 def validate_order_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:

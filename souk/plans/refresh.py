@@ -173,7 +173,7 @@ def refresh_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root:
     return store.row_counts(run)
 
 
-def contract_columns(w: Warehouse) -> Warehouse:
+def without_storage_columns(w: Warehouse) -> Warehouse:
     """The run's tables without the storage-only month partition column."""
     t = w.tables()
     for f in FACTS:

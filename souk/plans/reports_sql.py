@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports in ``souk.plans.reports``."""
+"""Plain SQL (DuckDB dialect) for the reports in ``souk.plans.reports``."""
 
 from souk.plans.warehouse_sql import over_warehouse
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse tables, over the raw source tables.
+"""Plain SQL (DuckDB dialect) for the warehouse tables, over the raw source tables.
 
 Each constant states what the matching builder in ``souk.plans.warehouse``
 returns on a first load, written independently as plain SQL so tests can

@@ -75,7 +75,7 @@ REQUESTS = [
 def batch(spark, stored):
     rows = [(rid, datetime(2026, 6, 1, 12, 0, rid), p) for rid, p in REQUESTS]
     requests = spark.createDataFrame(rows, "request_id bigint, received_at timestamp_ntz, payload string")
-    result = intake.judge(requests, stored)
+    result = intake.assess(requests, stored)
     return result, {r.request_id: r for r in result.outcomes().collect()}
 
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk.operators.keys import assign_surrogate_keys, merge_dimension
-from souk.plans.refresh import REPORTED, WarehouseStore, contract_columns, refresh_warehouse
+from souk.plans.refresh import REPORTED, WarehouseStore, without_storage_columns, refresh_warehouse
 from souk.plans.warehouse import build_warehouse
 from souk.sources.tables import read_sources
 
@@ -20,10 +20,10 @@ def test_rerun_writes_identical_tables(spark, sources, tmp_path):
     root = str(tmp_path / "wh")
     first = {r.table_name: r.row_count for r in refresh_warehouse(spark, sources, root).collect()}
     store = WarehouseStore(spark, root)
-    run1 = contract_columns(store.read_run(store.latest()))
+    run1 = without_storage_columns(store.read_run(store.latest()))
     second = {r.table_name: r.row_count for r in refresh_warehouse(spark, sources, root).collect()}
     assert store.latest() == 2
-    run2 = contract_columns(store.read_run(2))
+    run2 = without_storage_columns(store.read_run(2))
     assert first == second
     assert set(first) == set(REPORTED)
     for name, df in run1.tables().items():
@@ -55,8 +55,8 @@ def test_failed_run_keeps_previous_and_rerun_finishes(spark, sources, tmp_path):
     clean_root = str(tmp_path / "clean")
     refresh_warehouse(spark, sources, clean_root)
     refresh_warehouse(spark, sources, clean_root)
-    clean = contract_columns(WarehouseStore(spark, clean_root).read_run(2))
-    resumed = contract_columns(store.read_run(2))
+    clean = without_storage_columns(WarehouseStore(spark, clean_root).read_run(2))
+    resumed = without_storage_columns(store.read_run(2))
     for name, df in clean.tables().items():
         assert same_rows(df, getattr(resumed, name)), name
 
