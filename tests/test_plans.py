@@ -30,3 +30,25 @@ def test_scans_prune_columns(spark, small):
     assert [c.split("#")[0] for c in read.split(",")] == [
         "ord_id", "order_date", "total_amount", "total_discount", "updated_at"
     ]
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_order_dedupe_combines_map_side(spark, small):
+    plan = _plan(jobs.fact_order_job(spark, small))
+    assert "partial_max_by" in plan and "HashAggregate" in plan
+    assert "SortAggregate" not in plan
+
+
+def test_reference_check_does_not_shuffle_children(spark, small):
+    from souk.operators.quality import check_references
+    from souk.sources.tables import read_sources
+
+    s = read_sources(spark, small, ["ord_dtl", "product"])
+    plan = _plan(check_references(s))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
