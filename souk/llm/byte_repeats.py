@@ -109,7 +109,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, block: int = 40) -
     """
     if not 0 < block <= length:
         raise ValueError("a block must fit into the length")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", "text")
     known = texts.where(F.col("doc_id").isNotNull())
     runs = known.mapInArrow(lambda b: _first_digits(b, length, block), "anchor long, run long, doc_id long")
     groups = (
@@ -141,8 +141,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, block: int = 40) -
         .groupBy("doc_id")
         .agg(F.collect_set("window").alias("windows"))
     )
-    return texts.join(settled, "doc_id", "left").join(single, "doc_id", "left").mapInArrow(
-        lambda b: _removed(b, length, block), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    # Rows without an id are added here, so that both joins read the same shuffled texts.
+    none = F.lit(None).cast("array<long>")
+    nameless = texts.where(F.col("doc_id").isNull()).withColumns({"runs": none, "windows": none})
+    return (
+        known.join(settled.join(single, "doc_id", "full"), "doc_id", "left")
+        .unionByName(nameless)
+        .mapInArrow(
+            lambda b: _removed(b, length, block), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        )
     )
 
 

@@ -91,7 +91,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 5)
     """
     if not 0 < block <= window:
         raise ValueError("a block must fit into a window")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", "text")
     known = texts.where(F.col("doc_id").isNotNull())
     blocks = known.mapInArrow(lambda b: _blocks(b, window, block), "block long, doc_id long")
     shared = _in_several(blocks, "block").select("block")
@@ -103,8 +103,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 5)
         .groupBy("doc_id")
         .agg(F.collect_set("window").alias("windows"))
     )
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
-        lambda b: _removed(b, window), "doc_id long, n_words long, n_removed long, kept_text string"
+    # Rows without an id are added here, so that both joins read the same shuffled texts.
+    nameless = texts.where(F.col("doc_id").isNull()).withColumn("windows", F.lit(None).cast("array<long>"))
+    return (
+        known.join(repeats, "doc_id", "left")
+        .unionByName(nameless)
+        .mapInArrow(lambda b: _removed(b, window), "doc_id long, n_words long, n_removed long, kept_text string")
     )
 
 
