@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.arrays import Anchors, Slice, Spans, anchors, covered, listed, mix, stretched, text_slices
+from souk.llm.components import stored
+from souk.session import new_job_dir
 
 
 def _runs(part: Slice, length: int, block: int) -> tuple[Spans, Anchors, np.ndarray]:
@@ -118,7 +120,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, block: int = 40) -
         .where("n > 1")
         .select("anchor", (F.col("low") < F.col("high")).alias("mixed"))
     )
-    left = runs.join(groups, "anchor").select("run", "doc_id", "mixed")
+    left = stored(runs.join(groups, "anchor").select("run", "doc_id", "mixed"), new_job_dir(docs.sparkSession, "byte_repeats"), "runs")
     alike = left.groupBy("run").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.bool_or("mixed").alias("mixed")
     )

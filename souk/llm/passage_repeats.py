@@ -62,6 +62,9 @@ def _removed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             starts, rows = starts[whole], rows[whole]
             starts = starts[listed(rows, hashes[starts], batch.column("windows"), part.first, count)]
             gone = covered(len(found.hashes), starts, starts + window)
+            copies = np.asarray(batch.column("copy").slice(part.first, count).fill_null(False).to_numpy(zero_copy_only=False), bool)
+            sizes = np.diff(found.offsets)
+            gone |= np.repeat(copies & (sizes >= window), sizes)
             kept, removed = [], []
             for k in range(count):
                 own = gone[found.offsets[k] : found.offsets[k + 1]]
@@ -96,6 +99,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 5)
     blocks = known.mapInArrow(lambda b: _blocks(b, window, block), "block long, doc_id long")
     shared = _in_several(blocks, "block").select("block")
     hits = blocks.join(shared, "block").groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
+    copies = _copies(known)
+    hits = hits.join(copies, "doc_id", "left_anti")
     probes = known.join(hits, "doc_id").mapInArrow(lambda b: _probes(b, window, block), "window long, doc_id long")
     repeats = (
         probes.join(_in_several(probes, "window"), "window")
@@ -104,14 +109,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 5)
         .agg(F.collect_set("window").alias("windows"))
     )
     # Rows without an id are added here, so that both joins read the same shuffled texts.
-    nameless = texts.where(F.col("doc_id").isNull()).withColumn("windows", F.lit(None).cast("array<long>"))
+    found = repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumns({"windows": F.array().cast("array<long>"), "copy": F.lit(True)}))
+    nameless = texts.where(F.col("doc_id").isNull()).withColumns({"windows": F.lit(None).cast("array<long>"), "copy": F.lit(False)})
     return (
-        known.join(repeats, "doc_id", "left")
+        known.join(found, "doc_id", "left")
         .unionByName(nameless)
         .mapInArrow(lambda b: _removed(b, window), "doc_id long, n_words long, n_removed long, kept_text string")
     )
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one holds: all their windows are repeated, so none needs a probe.
+
+    An id that stands for several texts is left to the probes.
+    """
+    prints = texts.select("doc_id", F.sha2("text", 256).alias("print"))
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    single = prints.groupBy("doc_id").agg(F.count("*").alias("n")).where("n = 1").select("doc_id")
+    return prints.join(first, "print").where("doc_id > first").select("doc_id").join(single, "doc_id", "left_semi")
+
+
 def _in_several(found: DataFrame, key: str) -> DataFrame:
     """Keys that at least two documents hold, with the smallest doc_id of each."""
     ends = found.groupBy(key).agg(F.min("doc_id").alias("smallest"), F.max("doc_id").alias("largest"))
