@@ -9,11 +9,12 @@ drawn index; no generator uses a cross join or collects a table.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions.draws import pick, uniform, whole
-from souk.operators.joins import broadcast_if_small
 from souk.operators.keys import assign_surrogate_keys
 
 PLACEHOLDER_PASSWORD = "$placeholder$"
@@ -118,7 +119,7 @@ def generate_products(
     )
     typed = with_cat.join(F.broadcast(types), ["cat_id", "type_index"])
     shopped = typed.withColumn("shop_index", pick(seed, "p_shop", n_shops, "prd_id")).join(
-        broadcast_if_small(shop_ids), "shop_index"
+        shop_ids, "shop_index"
     )
     return shopped.select(
         "prd_id",
@@ -151,7 +152,7 @@ def generate_orders(users: DataFrame, n: int, as_of: str, seed: int) -> DataFram
     paid = uniform(seed, "o_paid", "ord_id") < 0.7
     pending = uniform(seed, "o_pending", "ord_id") < 0.9
     status = F.when(paid, F.lit(2)).when(pending, F.lit(1)).otherwise(F.lit(3)).cast("bigint")
-    return base.join(broadcast_if_small(customers), "cust_index").select(
+    return base.join(customers, "cust_index").select(
         "ord_id",
         (_ts(as_of) - _days(whole(seed, "o_age", 0, 59, "ord_id"))).alias("order_date"),
         total.cast("decimal(10,2)").alias("total_amount"),
@@ -175,7 +176,7 @@ def generate_order_lines(
         "ord_id", "pay_stat_id", F.explode(F.sequence(F.lit(1), whole(seed, "l_count", 1, 5, "ord_id"))).alias("seq")
     ).withColumn("seq", F.col("seq").cast("bigint"))
     lines = lines.withColumn("prd_id", pick(seed, "l_product", n_products, "ord_id", "seq"))
-    priced = lines.join(broadcast_if_small(products.select("prd_id", F.col("price").alias("unit_price"))), "prd_id")
+    priced = lines.join(products.select("prd_id", F.col("price").alias("unit_price")), "prd_id")
     shipped = F.when(
         F.col("pay_stat_id") == 2,
         F.when(uniform(seed, "l_ship", "ord_id", "seq") < 0.5, F.lit(2)).otherwise(F.lit(3)),
@@ -219,7 +220,7 @@ def generate_campaigns(spark: SparkSession, n: int, as_of: str, seed: int, perio
 
 
 def generate_campaign_products(
-    campaigns: DataFrame, products: DataFrame, seed: int, as_of: str, max_rounds: int = 64
+    campaigns: DataFrame, products: DataFrame, seed: int, as_of: str
 ) -> DataFrame:
     """5 to 15 distinct products per campaign (all when fewer exist), numbered 1..k.
 
@@ -235,7 +236,7 @@ def generate_campaign_products(
     per_round = 32
     picked = None
     short = want
-    for r in range(max_rounds):
+    for r in itertools.count():
         draws = short.select(
             "cmp_id", F.explode(F.sequence(F.lit(r * per_round), F.lit(r * per_round + per_round - 1))).alias("draw")
         ).withColumn("prd_id", pick(seed, "cp_draw", n_products, "cmp_id", "draw"))

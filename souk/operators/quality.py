@@ -20,7 +20,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souk.operators.joins import broadcast_if_small
 from souk.sources.specs import SPECS, TableSpec
 
 VIOLATION_COLUMNS = ["table_name", "rule", "key", "detail"]
@@ -81,7 +80,7 @@ def check_references(
             values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("__v")).distinct()
             parents = tables[parent].select(F.col(parent_col).alias("__v"))
             missing = values.join(parents, "__v", "left_anti")
-            hits = df.join(broadcast_if_small(missing), F.col(col) == F.col("__v"), "left_semi")
+            hits = df.join(missing, F.col(col) == F.col("__v"), "left_semi")
             parts.append(
                 _violations(hits, name, f"ref:{col}->{parent}", row_key(spec), F.col(col)).distinct()
             )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.cleaning import month_start
-from souk.operators.joins import broadcast_if_small
 from souk.plans.warehouse import Warehouse
 
 
@@ -47,7 +46,7 @@ def sales_by_shop_month(w: Warehouse) -> DataFrame:
         F.sum("units").alias("units"),
         F.sum("net").alias("net_amount"),
     )
-    shops = broadcast_if_small(w.dim_shop.select("shop_key", "shop_id"))
+    shops = w.dim_shop.select("shop_key", "shop_id")
     return per_shop.join(shops, "shop_key").select(
         "shop_id",
         "month_start",
@@ -61,7 +60,7 @@ def sales_by_shop_month(w: Warehouse) -> DataFrame:
 def sales_by_category_month(w: Warehouse) -> DataFrame:
     """Per product category (the product's own) and month: orders, units, net amount."""
     lines = w.fact_order_line.where(F.col("order_date").isNotNull())
-    cats = broadcast_if_small(w.dim_product.select("prd_key", "cat_id"))
+    cats = w.dim_product.select("prd_key", "cat_id")
     per_order = (
         lines.join(cats, "prd_key")
         .groupBy("cat_id", month_start("order_date").alias("month_start"), "ord_id")
@@ -86,7 +85,7 @@ def top_products_by_category(w: Warehouse, k: int = 10) -> DataFrame:
     per_product = w.fact_order_line.groupBy("prd_key").agg(
         F.sum("line_amount").alias("net_amount"), F.sum("qty").alias("units")
     )
-    prods = broadcast_if_small(w.dim_product.select("prd_key", "prd_id", "prd_name", "cat_id"))
+    prods = w.dim_product.select("prd_key", "prd_id", "prd_name", "cat_id")
     ranked = top_k_per_group(
         per_product.join(prods, "prd_key"),
         "cat_id",
@@ -157,12 +156,12 @@ def product_pairs(w: Warehouse, min_orders: int = 5) -> DataFrame:
     are first cut down to frequent products; pairs are then formed within each
     (small) basket by an equi-join on the order, never by a cross join.
     """
-    ids = broadcast_if_small(w.dim_product.select("prd_key", "prd_id"))
+    ids = w.dim_product.select("prd_key", "prd_id")
     baskets = w.fact_order_line.select("ord_id", "prd_key").distinct().join(ids, "prd_key").select("ord_id", "prd_id")
     item_orders = baskets.groupBy("prd_id").agg(F.count(F.lit(1)).alias("orders"))
     total_orders = baskets.select("ord_id").distinct().count()
     frequent = item_orders.where(F.col("orders") >= min_orders)
-    kept = baskets.join(broadcast_if_small(frequent.select("prd_id")), "prd_id", "left_semi")
+    kept = baskets.join(frequent.select("prd_id"), "prd_id", "left_semi")
     a = kept.select("ord_id", F.col("prd_id").alias("prd_a"))
     b = kept.select("ord_id", F.col("prd_id").alias("prd_b"))
     pairs = (
@@ -172,8 +171,8 @@ def product_pairs(w: Warehouse, min_orders: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pair_orders"))
         .where(F.col("pair_orders") >= min_orders)
     )
-    oa = broadcast_if_small(frequent.select(F.col("prd_id").alias("prd_a"), F.col("orders").alias("orders_a")))
-    ob = broadcast_if_small(frequent.select(F.col("prd_id").alias("prd_b"), F.col("orders").alias("orders_b")))
+    oa = frequent.select(F.col("prd_id").alias("prd_a"), F.col("orders").alias("orders_a"))
+    ob = frequent.select(F.col("prd_id").alias("prd_b"), F.col("orders").alias("orders_b"))
     return (
         pairs.join(oa, "prd_a")
         .join(ob, "prd_b")
@@ -269,8 +268,8 @@ def _campaign_windows(w: Warehouse) -> DataFrame:
     return (
         w.campaign_bridge.select("cmp_id", "prd_id")
         .distinct()
-        .join(broadcast_if_small(w.dim_campaign.select("cmp_id", "start_date", "end_date")), "cmp_id")
-        .join(broadcast_if_small(w.dim_product.select("prd_id", "prd_key")), "prd_id")
+        .join(w.dim_campaign.select("cmp_id", "start_date", "end_date"), "cmp_id")
+        .join(w.dim_product.select("prd_id", "prd_key"), "prd_id")
     )
 
 
@@ -338,7 +337,7 @@ def shipping_backlog(w: Warehouse, as_of: str, days: int = 3) -> DataFrame:
     per_shop = per_order.groupBy("shop_key").agg(
         F.sum("n").alias("backlog_lines"), F.count(F.lit(1)).alias("backlog_orders"), F.min("oldest").alias("oldest")
     )
-    shops = broadcast_if_small(w.dim_shop.select("shop_key", "shop_id"))
+    shops = w.dim_shop.select("shop_key", "shop_id")
     return per_shop.join(shops, "shop_key").select(
         "shop_id",
         F.col("backlog_lines").cast("bigint"),
@@ -461,7 +460,7 @@ def repeat_purchase_interval(w: Warehouse) -> DataFrame:
     pair.  median_gap_days is the exact median gap, next_expected the last
     purchase day plus that median (rounded down).
     """
-    ids = broadcast_if_small(w.dim_product.select("prd_key", "prd_id"))
+    ids = w.dim_product.select("prd_key", "prd_id")
     days = (
         w.fact_order_line.where(F.col("order_date").isNotNull())
         .select("usr_id", "prd_key", F.to_date("order_date").alias("day"))

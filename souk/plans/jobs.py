@@ -4,7 +4,7 @@ These are the runnable entry points of the library.  Each reads the
 operational tables through ``read_sources`` (or the raw requests), runs one
 job and returns its result as a DataFrame.  Reports over the warehouse build
 the warehouse lazily from the sources (a first load); production readers use
-``souk.plans.refresh.read_published`` instead.
+``souk.plans.refresh.WarehouseStore`` instead.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from souk.streaming import intake_stream, sales_incremental
 from souk.sources.export import export_json, read_json
 from souk.sources.specs import INTAKE_SPECS, LOOKUPS, SPECS
 from souk.sources.store import TableStore, conform, delete_rows
-from souk.sources.tables import profile_sources, read_requests, read_sources, read_table
+from souk.sources.tables import profile_sources, read_requests, read_sources, read_table, read_unchanged
 
 AS_OF = "2026-07-01 00:00:00"
 
@@ -41,6 +41,20 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return build_warehouse(sources(spark, source_dir))
 
 
+def _stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write a job's table and return it as read back."""
+    path = new_job_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _stored_fact(frame: DataFrame, job: str) -> DataFrame:
+    """Write a fact by order month and return it as read back."""
+    path = new_job_dir(frame.sparkSession, job)
+    refresh.write_fact(frame, path)
+    return frame.sparkSession.read.parquet(path).select(*frame.columns)
+
+
 def read_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_sources(sources(spark, source_dir))
 
@@ -50,31 +64,31 @@ def sales_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).fact_order
+    return _stored_fact(warehouse(spark, source_dir).fact_order, "fact_order")
 
 
 def fact_order_line_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).fact_order_line
+    return _stored_fact(warehouse(spark, source_dir).fact_order_line, "fact_order_line")
 
 
 def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_date
+    return _stored(warehouse(spark, source_dir).dim_date, "dim_date")
 
 
 def dim_shop_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_shop
+    return _stored(warehouse(spark, source_dir).dim_shop, "dim_shop")
 
 
 def dim_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_product
+    return _stored(warehouse(spark, source_dir).dim_product, "dim_product")
 
 
 def dim_campaign_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).dim_campaign
+    return _stored(warehouse(spark, source_dir).dim_campaign, "dim_campaign")
 
 
 def campaign_bridge_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse(spark, source_dir).campaign_bridge
+    return _stored(warehouse(spark, source_dir).campaign_bridge, "campaign_bridge")
 
 
 def order_line_flat_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,19 +175,19 @@ def approx_order_value_quantiles_job(spark: SparkSession, source_dir: str) -> Da
 
 
 def check_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_unique(sources(spark, source_dir))
+    return _stored(quality.check_unique(sources(spark, source_dir)), "check_unique")
 
 
 def check_references_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_references(sources(spark, source_dir))
+    return _stored(quality.check_references(sources(spark, source_dir)), "check_references")
 
 
 def check_required_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_required(sources(spark, source_dir))
+    return _stored(quality.check_required(sources(spark, source_dir)), "check_required")
 
 
 def check_domains_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_domains(sources(spark, source_dir))
+    return _stored(quality.check_domains(sources(spark, source_dir)), "check_domains")
 
 
 def data_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -186,7 +200,8 @@ def data_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.stage_snapshot(sources(spark, source_dir), new_job_dir(spark, "stage_snapshot"))
+    use_utc(spark)
+    return refresh.stage_snapshot(read_unchanged(spark, source_dir), new_job_dir(spark, "stage_snapshot"))
 
 
 def lookup_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,7 +214,8 @@ def lookup_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.refresh_warehouse(spark, sources(spark, source_dir), new_job_dir(spark, "warehouse"))
+    use_utc(spark)
+    return refresh.refresh_warehouse(spark, read_unchanged(spark, source_dir), new_job_dir(spark, "warehouse"))
 
 
 def delete_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from souk.plans.warehouse import (
 )
 from souk.sources.specs import CHANGING, LOOKUPS, SPECS
 from souk.sources.store import read_or_none
+from souk.sources.tables import blank_to_null
 
 MARKER_SCHEMA = "run bigint, table_name string, row_count bigint"
 FACTS = ("fact_order", "fact_order_line")
@@ -57,7 +58,7 @@ def stage_snapshot(sources: dict[str, DataFrame], staging_dir: str) -> DataFrame
 
 
 def read_staged(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
-    return {n: spark.read.schema(SPECS[n].schema).parquet(f"{staging_dir}/{n}") for n in CHANGING}
+    return {n: blank_to_null(spark.read.schema(SPECS[n].schema).parquet(f"{staging_dir}/{n}")) for n in CHANGING}
 
 
 ROWS_PER_FILE = 5_000_000
@@ -66,14 +67,14 @@ ROWS_PER_FILE = 5_000_000
 def write_fact(df: DataFrame, path: str) -> None:
     """Write a fact partitioned by order month.
 
-    Both facts come out of a shuffle on the order id, so their tasks are
-    already balanced (no month can pile up in one task) and no further
-    shuffle or sampling pass is needed: each task sorts its rows by month and
-    order time and writes one file per month it holds.  The time order lets
-    Parquet row-group statistics skip data for date filters.
+    Rows are first dealt out by month and order time, so a task holds a stretch
+    of one month or a few whole ones and the number of files follows the number
+    of tasks, not tasks times months.  The time order lets Parquet row-group
+    statistics skip data for date filters.
     """
     (
         df.withColumn("order_month", month_start("order_date"))
+        .repartitionByRange("order_month", "order_date")
         .sortWithinPartitions("order_month", "order_date")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", ROWS_PER_FILE)

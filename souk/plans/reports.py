@@ -2,7 +2,8 @@
 
 Reports return lazy DataFrames; nothing is collected.  Lookups are fixed-size
 tables and are broadcast; the calendar holds one row per day of the order
-history.  Dimension joins go through ``broadcast_if_small``.
+history.  Spark broadcasts dimensions
+that turn out small.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions.cleaning import day_cutoff, month_start
-from souk.operators.joins import broadcast_if_small
 from souk.plans.warehouse import Warehouse
 from souk.sources.specs import PERIODS
 
@@ -52,8 +52,8 @@ def _enriched_lines(w: Warehouse, lines: DataFrame) -> DataFrame:
     shops = w.dim_shop.select("shop_key", "shop_id", "shop_name", "rating_avg")
     return (
         lines.join(orders, "ord_id")
-        .join(broadcast_if_small(_product_attrs(w)), "prd_key", "left")
-        .join(broadcast_if_small(shops), "shop_key", "left")
+        .join(_product_attrs(w), "prd_key", "left")
+        .join(shops, "shop_key", "left")
         .join(_names(w.pay_stat, "pay_stat_id", "pay_stat_name"), "pay_stat_id", "left")
         .join(_names(w.shp_stat, "shp_stat_id", "shp_stat_name"), "shp_stat_id", "left")
     )
@@ -99,8 +99,8 @@ def campaign_products(w: Warehouse) -> DataFrame:
     )
     prd = w.dim_product.select("prd_id", "prd_key", "prd_name", "cat_id", "prd_type_id")
     return (
-        w.campaign_bridge.join(broadcast_if_small(cmp), "cmp_id")
-        .join(broadcast_if_small(prd), "prd_id")
+        w.campaign_bridge.join(cmp, "cmp_id")
+        .join(prd, "prd_id")
         .select(
             "cmp_id", "cmp_name", "cmp_discount", "start_date", "end_date", "period_id",
             "prd_key", "prd_id", "prd_name", "cat_id", "prd_type_id",
@@ -189,8 +189,8 @@ def receipt_lines(sources: dict[str, DataFrame]) -> DataFrame:
             s["ord_dtl"].select(F.col("ord_id").alias("receipt_no"), "prd_id", "qty", "unit_price"),
             "receipt_no",
         )
-        .join(broadcast_if_small(s["product"].select("prd_id", "shop_id", F.col("name").alias("product"))), "prd_id")
-        .join(broadcast_if_small(s["shop"].select("shop_id", F.col("shop_name").alias("shop"))), "shop_id")
+        .join(s["product"].select("prd_id", "shop_id", F.col("name").alias("product")), "prd_id")
+        .join(s["shop"].select("shop_id", F.col("shop_name").alias("shop")), "shop_id")
         .select(
             "receipt_no", "order_date", "customer", "shop", "product", "qty", "unit_price",
             (F.col("qty") * F.col("unit_price")).alias("total"),

@@ -21,7 +21,6 @@ from souk.functions.cleaning import (
     non_negative,
     whole_seconds,
 )
-from souk.operators.joins import broadcast_if_small
 from souk.operators.keys import merge_dimension
 from souk.sources.specs import LOOKUPS
 
@@ -91,7 +90,7 @@ def fact_order_line(
     amount is computed from cleaned inputs before their own rounding.
     """
     lines = unique_lines(ord_dtl)
-    keys = broadcast_if_small(product_keys(product, shop, dim_product, dim_shop))
+    keys = product_keys(product, shop, dim_product, dim_shop)
     qty = non_negative("qty")
     price = non_negative("unit_price")
     disc = non_negative("discount")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from souk.sources.specs import SPECS, TableSpec
-from souk.sources.tables import read_table
+from souk.sources.tables import blank_to_null, read_rows
 
 MANIFEST_SCHEMA = "seq bigint, tag string, table_name string, kind string"
 
@@ -43,8 +43,10 @@ def read_or_none(spark: SparkSession, path: str, schema: str | T.StructType | No
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 @dataclass
@@ -84,14 +86,18 @@ class TableStore:
         return {c.tag for c in self.changes()}
 
     def table(self, name: str) -> DataFrame:
-        """Current rows of a table."""
+        """Current rows of a table, empty strings as null."""
+        return blank_to_null(self.rows(name))
+
+    def rows(self, name: str) -> DataFrame:
+        """Current rows of a table exactly as stored."""
         spec = self.specs[name]
         changes = [c for c in self.changes() if c.table_name == name]
         replaced = [i for i, c in enumerate(changes) if c.kind == "replace"]
         start = replaced[-1] if replaced else None
         if start is None:
             current = (
-                read_table(self.spark, self.base_dir, spec)
+                read_rows(self.spark, self.base_dir, spec)
                 if self.base_dir and name in SPECS
                 else self.spark.createDataFrame([], spec.schema)
             )
@@ -162,7 +168,7 @@ def delete_rows(
     refused, and nothing changes, while a row of a child table still points
     at a parent key that would disappear.
     """
-    current = store.table(name)
+    current = store.rows(name)
     if matching is not None:
         col, values = matching
         ids = values.select(F.col(values.columns[0]).alias("__v")).distinct()

@@ -28,9 +28,18 @@ def table_path(location: str, name: str) -> str:
 
 def read_table(spark: SparkSession, location: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared column types, empty strings as null."""
+    return blank_to_null(read_rows(spark, location, spec, fmt))
+
+
+def read_rows(spark: SparkSession, location: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
+    """Read one table exactly as stored, empty strings included."""
     path = table_path(location, spec.name) if fmt == "parquet" else f"{location.rstrip('/')}/{spec.name}"
-    df = spark.read.format(fmt).schema(spec.schema).load(path)
-    return blank_to_null(df)
+    return spark.read.format(fmt).schema(spec.schema).load(path)
+
+
+def read_unchanged(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The operational and lookup tables exactly as stored, for copies."""
+    return {n: read_rows(spark, location, SPECS[n]) for n in OPERATIONAL}
 
 
 def read_sources(

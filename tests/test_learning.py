@@ -1,4 +1,5 @@
 from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -34,25 +35,29 @@ def test_recommendations_match_brute_force(spark, tiny):
     assert got == want
 
 
-def test_forecast_is_weekday_average(spark, tiny):
+def test_forecast_smooths_the_whole_history(spark, tiny):
     w = jobs.warehouse(spark, tiny)
-    out = learning.demand_forecast(w, "2026-07-01 00:00:00", 14, 8)
+    out = learning.demand_forecast(w, "2026-07-01 00:00:00", 14, 0.8)
     assert out.count() == w.dim_product.count() * 14
     ids = {r.prd_key: r.prd_id for r in w.dim_product.collect()}
     sums = defaultdict(float)
     for r in w.fact_order_line.where(
-        (F.to_date("order_date") >= F.lit("2026-05-06")) & (F.to_date("order_date") < F.lit("2026-07-01"))
-    ).select("prd_key", F.dayofweek(F.to_date("order_date")).alias("wd"), "qty").collect():
-        sums[(ids[r.prd_key], r.wd)] += float(r.qty)
+        F.to_date("order_date") < F.lit("2026-07-01")
+    ).select("prd_key", F.to_date("order_date").alias("day"), "qty").collect():
+        weeks = ((date(2026, 7, 1) - r.day).days - 1) // 7
+        sums[(ids[r.prd_key], r.day.isoweekday() % 7 + 1)] += float(r.qty) * 0.2 * 0.8**weeks
     for r in out.collect():
         wd = (r.forecast_day.isoweekday() % 7) + 1
-        assert abs(r.units - sums.get((r.prd_id, wd), 0.0) / 8) < 1e-9
+        assert abs(r.units - sums.get((r.prd_id, wd), 0.0)) < 1e-9
 
 
-def test_segments_cover_every_dated_customer(spark, tiny):
+def test_segments_cover_every_customer_by_spend(spark, tiny):
     fo = jobs.warehouse(spark, tiny).fact_order
     seg = learning.customer_segments(fo, "2026-07-01 00:00:00", k=3)
-    n = fo.where(F.col("order_date").isNotNull()).select("usr_id").distinct().count()
+    n = fo.select("usr_id").distinct().count()
     rows = seg.collect()
     assert len(rows) == n
-    assert {r.segment for r in rows} <= {0, 1, 2}
+    spend = [[float(r.monetary) for r in rows if r.segment == k] for k in range(3)]
+    assert all(spend) and sum(map(len, spend)) == n
+    means = [sum(x) / len(x) for x in spend]
+    assert means == sorted(means, reverse=True)
