@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 17  # the arrays of a slice stay in a processor's cache
 #: Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -107,12 +107,13 @@ def words(part: Slice, lower: bool = False) -> Words:
 
 
 class Anchors(NamedTuple):
-    """Runs of windows that share an anchor: the anchor's hash, first and last window start, and text row."""
+    """Runs of windows that share an anchor: its hash, first and last window start, text row, and the anchor's place."""
 
     hashes: np.ndarray
     first: np.ndarray
     last: np.ndarray
     rows: np.ndarray
+    places: np.ndarray
 
 
 def anchors(spans: Spans, offsets: np.ndarray, window: int, block: int) -> Anchors:
@@ -136,7 +137,7 @@ def anchors(spans: Spans, offsets: np.ndarray, window: int, block: int) -> Ancho
     owners = (best[starts] & np.uint64((1 << 31) - 1)).astype(np.int64)
     edge = np.flatnonzero(np.r_[True, (owners[1:] != owners[:-1]) | (rows[1:] != rows[:-1])]) if len(starts) else np.zeros(0, np.int64)
     ends = np.r_[edge[1:], len(starts)][: len(edge)] - 1
-    return Anchors(grams[owners[edge]], starts[edge], starts[ends], rows[edge])
+    return Anchors(grams[owners[edge]], starts[edge], starts[ends], rows[edge], owners[edge])
 
 
 def listed(rows: np.ndarray, keys: np.ndarray, lists: pa.Array, first: int, count: int) -> np.ndarray:

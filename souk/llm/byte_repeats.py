@@ -7,18 +7,21 @@ are split in passes over ever finer digits, and a group of one drops out:
 1. the anchor block that a window of ``length`` bytes contains (neighbouring
    windows share theirs and stay together as one run, so a pass over the corpus
    shuffles about one row for each eighty bytes);
-2. the whole run, where runs that are equal throughout are settled at once;
-3. the single windows of the runs that remain, at the edges of repeats.
-
-Groups that are still together after the last digit are exactly the repeated
-windows.  Digits are 64-bit hashes.  Aggregations combine map-side and joins
-can be split by adaptive execution, so a string that a third of all documents
-hold does not gather in one task.
+2. for runs that share an anchor but are not equal throughout, the bytes common
+   to each stretch of up to ``length // STRETCHES`` of their windows;
+3. the single windows of the stretches that remain, at the edges of repeats.
+
+Runs and stretches that are equal throughout are settled at once.  Groups that
+are still together after the last digit are exactly the repeated windows.
+Digits are 64-bit hashes.  Aggregations combine map-side and joins can be split
+by adaptive execution, so a string that a third of all documents hold does not
+gather in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,53 +33,114 @@ from souk.llm.components import stored
 from souk.session import new_job_dir
 
 
-def _runs(part: Slice, length: int, block: int) -> tuple[Spans, Anchors, np.ndarray]:
-    """The runs of windows of a slice and a hash of each whole run, its anchor's place included."""
-    spans = Spans(part.data)
-    runs = anchors(spans, part.offsets, length, block)
-    return spans, runs, mix(spans.hashes(runs.first, runs.last + length) ^ mix(runs.hashes))
+STRETCHES = 12
+
+
+class Pieces(NamedTuple):
+    """Neighbouring windows: hashes of what all of them share and of everything, first and last start, text row."""
+
+    keys: np.ndarray
+    whole: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    rows: np.ndarray
+
+
+def _runs(spans: Spans, found: Anchors, length: int) -> Pieces:
+    whole = mix(spans.hashes(found.first, found.last + length) ^ mix(found.hashes))
+    return Pieces(found.hashes, whole, found.first, found.last, found.rows)
+
+
+def _stretches(spans: Spans, found: Anchors, length: int) -> Pieces:
+    """Runs cut by their windows' distance from the anchor, which is the same for equal windows."""
+    step = max(1, length // STRETCHES)
+    low, high = (found.places - found.last) // step, (found.places - found.first) // step
+    cut = stretched(low, high)
+    anchor, first, last, rows, places = (np.repeat(x, high - low + 1) for x in found)
+    inner = places - cut * step  # the last start that a window of the stretch can have
+    first, last = np.maximum(first, inner - step + 1), np.minimum(last, inner)
+    keys = mix(spans.hashes(inner, inner - step + 1 + length) ^ mix(anchor + cut.astype(np.uint64)))
+    whole = mix(spans.hashes(first, last + length) ^ mix(keys + (places - first).astype(np.uint64)))
+    return Pieces(keys, whole, first, last, rows)
+
+
+def _chosen(found: Anchors, places: np.ndarray) -> Anchors:
+    return Anchors(*(x[places] for x in found))
+
+
+def _open(pieces: Pieces, batch: pa.RecordBatch, part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the listed pieces, and how often each is known to occur: once, or twice and more."""
+    single, shared = (
+        np.flatnonzero(listed(pieces.rows, pieces.whole, batch.column(c), part.first, len(part.offsets) - 1))
+        for c in ("single", "shared")
+    )
+    shared = shared[np.unique(pieces.whole[shared], return_index=True)[1]]  # one place stands for all
+    return np.r_[single, shared], np.repeat([1, 2], [len(single), len(shared)])
+
+
+def _piece_rows(pieces: Pieces, times: np.ndarray, batch: pa.RecordBatch, part: Slice) -> pa.RecordBatch:
+    ids = batch.column("doc_id").take(pa.array(pieces.rows + part.first))
+    return pa.record_batch({"key": pieces.keys.view(np.int64), "piece": pieces.whole.view(np.int64), "doc_id": ids, "times": times})
 
 
 def _first_digits(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column("text")):
-            _, runs, whole = _runs(part, length, block)
-            ids = batch.column("doc_id").take(pa.array(runs.rows + part.first))
-            yield pa.record_batch({"anchor": runs.hashes.view(np.int64), "run": whole.view(np.int64), "doc_id": ids})
+            spans = Spans(part.data)
+            runs = _runs(spans, anchors(spans, part.offsets, length, block), length)
+            yield _piece_rows(runs, np.ones(len(runs.rows), np.int64), batch, part)
+
+
+def _second_digits(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of the listed runs."""
+    for batch in batches:
+        for part in text_slices(batch.column("text")):
+            spans = Spans(part.data)
+            found = anchors(spans, part.offsets, length, block)
+            places, times = _open(_runs(spans, found, length), batch, part)
+            for n in (1, 2):
+                stretches = _stretches(spans, _chosen(found, places[times == n]), length)
+                yield _piece_rows(stretches, np.full(len(stretches.rows), n, np.int64), batch, part)
 
 
 def _last_digits(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
-    """The windows of the listed runs; those of ``shared`` runs are known to occur at least twice."""
+    """The windows of the listed stretches."""
     for batch in batches:
         for part in text_slices(batch.column("text")):
-            spans, runs, whole = _runs(part, length, block)
-            for column, times in (("single", 1), ("shared", 2)):
-                hit = listed(runs.rows, whole, batch.column(column), part.first, len(part.offsets) - 1)
-                if times == 2:  # one place of each such run stands for all
-                    hit[hit] = np.isin(np.flatnonzero(hit), np.flatnonzero(hit)[np.unique(whole[hit], return_index=True)[1]])
-                starts = stretched(runs.first[hit], runs.last[hit])
-                rows = np.repeat(runs.rows[hit], runs.last[hit] - runs.first[hit] + 1)
-                yield pa.record_batch(
-                    {
-                        "window": spans.hashes(starts, starts + length).view(np.int64),
-                        "doc_id": batch.column("doc_id").take(pa.array(rows + part.first)),
-                        "times": np.full(len(starts), times, np.int64),
-                    }
-                )
+            spans = Spans(part.data)
+            stretches = _stretches(spans, anchors(spans, part.offsets, length, block), length)
+            places, times = _open(stretches, batch, part)
+            first, last = stretches.first[places], stretches.last[places]
+            starts, sizes = stretched(first, last), last - first + 1
+            ids = batch.column("doc_id").take(pa.array(np.repeat(stretches.rows[places], sizes) + part.first))
+            windows = spans.hashes(starts, starts + length).view(np.int64)
+            yield pa.record_batch({"piece": windows, "doc_id": ids, "times": np.repeat(times, sizes)})
+
+
+def _repeated(part: Slice, batch: pa.RecordBatch, length: int, block: int) -> np.ndarray:
+    """Which bytes of the slice lie in a repeated run, stretch or window."""
+    count = len(part.offsets) - 1
+    spans = Spans(part.data)
+    found = anchors(spans, part.offsets, length, block)
+    runs = _runs(spans, found, length)
+    hit = listed(runs.rows, runs.whole, batch.column("pieces"), part.first, count)
+    edges = np.asarray(batch.column("windows").slice(part.first, count).value_lengths().fill_null(0)) > 0
+    rest = _stretches(spans, _chosen(found, ~hit), length)
+    equal = listed(rest.rows, rest.whole, batch.column("pieces"), part.first, count)
+    left = ~equal & edges[rest.rows]
+    starts = stretched(rest.first[left], rest.last[left])
+    rows = np.repeat(rest.rows[left], rest.last[left] - rest.first[left] + 1)
+    single = starts[listed(rows, spans.hashes(starts, starts + length), batch.column("windows"), part.first, count)]
+    first = np.r_[runs.first[hit], rest.first[equal], single]
+    return covered(len(part.data), first, np.r_[runs.last[hit], rest.last[equal], single] + length)
 
 
 def _removed(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column("text")):
             count = len(part.offsets) - 1
-            gone = np.zeros(len(part.data), bool)
-            if any(batch.column(c).slice(part.first, count).null_count < count for c in ("runs", "windows")):
-                spans, runs, whole = _runs(part, length, block)
-                hit = listed(runs.rows, whole, batch.column("runs"), part.first, count)
-                starts = stretched(runs.first[~hit], runs.last[~hit])
-                rows = np.repeat(runs.rows[~hit], runs.last[~hit] - runs.first[~hit] + 1)
-                single = starts[listed(rows, spans.hashes(starts, starts + length), batch.column("windows"), part.first, count)]
-                gone = covered(len(gone), np.r_[runs.first[hit], single], np.r_[runs.last[hit], single] + length)
+            some = batch.column("pieces").slice(part.first, count).null_count < count
+            gone = _repeated(part, batch, length, block) if some else np.zeros(len(part.data), bool)
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             inner = part.offsets[part.offsets < len(gone)]
@@ -97,6 +161,33 @@ def _removed(batches: Iterator[pa.RecordBatch], length: int, block: int) -> Iter
             )
 
 
+def _split(pieces: DataFrame, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Group pieces by key, then as a whole.
+
+    Returns the settled ones (piece, doc_id), which occur elsewhere throughout, and
+    for each document those to split further: ``single`` ones and one place of each
+    ``shared`` one.
+    """
+    groups = (
+        pieces.groupBy("key")
+        .agg(F.sum("times").alias("n"), F.min("times").alias("least"), F.min("piece").alias("low"), F.max("piece").alias("high"))
+        .where("n > 1 and least = 1")
+        .select("key", (F.col("low") < F.col("high")).alias("mixed"))
+    )
+    left = stored(pieces.join(groups, "key").select("piece", "doc_id", "times", "mixed"), folder, name)
+    alike = left.groupBy("piece").agg(F.sum("times").alias("n"), F.min("doc_id").alias("doc_id"), F.bool_or("mixed").alias("mixed"))
+    settled = left.where("times = 1").join(alike.where("n > 1").select("piece"), "piece").select("piece", "doc_id")
+    unsettled = (
+        alike.where("mixed")
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list(F.when(F.col("n") == 1, F.col("piece"))).alias("single"),
+            F.collect_list(F.when(F.col("n") > 1, F.col("piece"))).alias("shared"),
+        )
+    )
+    return settled, unsettled
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, block: int = 40) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed stretches) and kept (binary).
 
@@ -113,41 +204,36 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, block: int = 40) -
         raise ValueError("a block must fit into the length")
     texts = docs.select("doc_id", "text")
     known = texts.where(F.col("doc_id").isNotNull())
-    runs = known.mapInArrow(lambda b: _first_digits(b, length, block), "anchor long, run long, doc_id long")
-    groups = (
-        runs.groupBy("anchor")
-        .agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
-        .where("n > 1")
-        .select("anchor", (F.col("low") < F.col("high")).alias("mixed"))
-    )
-    left = stored(runs.join(groups, "anchor").select("run", "doc_id", "mixed"), new_job_dir(docs.sparkSession, "byte_repeats"), "runs")
-    alike = left.groupBy("run").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.bool_or("mixed").alias("mixed")
+    folder = new_job_dir(docs.sparkSession, "byte_repeats")
+    piece = "key long, piece long, doc_id long, times long"
+    runs = known.mapInArrow(lambda b: _first_digits(b, length, block), piece)
+    equal_runs, open_runs = _split(runs, folder, "runs")
+    stretches = known.join(open_runs, "doc_id").mapInArrow(lambda b: _second_digits(b, length, block), piece)
+    equal_stretches, open_stretches = _split(stored(stretches, folder, "stretches"), folder, "open_stretches")
+    windows = stored(
+        known.join(open_stretches, "doc_id").mapInArrow(
+            lambda b: _last_digits(b, length, block), "piece long, doc_id long, times long"
+        ),
+        folder,
+        "windows",
     )
-    settled = left.join(alike.where("n > 1").select("run"), "run").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
-    edges = (
-        alike.where("mixed")
+    repeated = windows.groupBy("piece").agg(F.sum("times").alias("n"), F.min("times").alias("least")).where("n > 1 and least = 1")
+    equal_windows = windows.where("times = 1").join(repeated.select("piece"), "piece").select("piece", "doc_id")
+    found = (
+        equal_runs.unionByName(equal_stretches)
+        .withColumn("edge", F.lit(False))
+        .unionByName(equal_windows.withColumn("edge", F.lit(True)))
         .groupBy("doc_id")
         .agg(
-            F.collect_list(F.when(F.col("n") == 1, F.col("run"))).alias("single"),
-            F.collect_list(F.when(F.col("n") > 1, F.col("run"))).alias("shared"),
+            F.collect_set(F.when(~F.col("edge"), F.col("piece"))).alias("pieces"),
+            F.collect_set(F.when(F.col("edge"), F.col("piece"))).alias("windows"),
         )
     )
-    windows = known.join(edges, "doc_id").mapInArrow(
-        lambda b: _last_digits(b, length, block), "window long, doc_id long, times long"
-    )
-    repeated = windows.groupBy("window").agg(F.sum("times").alias("n"), F.min("times").alias("least")).where("n > 1 and least = 1")
-    single = (
-        windows.where("times = 1")
-        .join(repeated.select("window"), "window")
-        .groupBy("doc_id")
-        .agg(F.collect_set("window").alias("windows"))
-    )
-    # Rows without an id are added here, so that both joins read the same shuffled texts.
+    # Rows without an id are added here, so that all joins read the same shuffled texts.
     none = F.lit(None).cast("array<long>")
-    nameless = texts.where(F.col("doc_id").isNull()).withColumns({"runs": none, "windows": none})
+    nameless = texts.where(F.col("doc_id").isNull()).withColumns({"pieces": none, "windows": none})
     return (
-        known.join(settled.join(single, "doc_id", "full"), "doc_id", "left")
+        known.join(found, "doc_id", "left")
         .unionByName(nameless)
         .mapInArrow(
             lambda b: _removed(b, length, block), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
