@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.arrays import Spans, anchors, covered, listed, stretched, text_slices, words
+from souk.llm.components import stored
+from souk.session import new_job_dir
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Iterator[pa.RecordBatch]:
@@ -100,7 +102,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 5)
     shared = _in_several(blocks, "block").select("block")
     hits = blocks.join(shared, "block").groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
     copies = _copies(known)
-    hits = hits.join(copies, "doc_id", "left_anti")
+    # What each pass found is written down, so that its shuffles can go before the next one starts.
+    folder = new_job_dir(docs.sparkSession, "passage_repeats")
+    hits = stored(hits.join(copies, "doc_id", "left_anti"), folder, "hits")
     probes = known.join(hits, "doc_id").mapInArrow(lambda b: _probes(b, window, block), "window long, doc_id long")
     repeats = (
         probes.join(_in_several(probes, "window"), "window")
@@ -108,8 +112,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 5)
         .groupBy("doc_id")
         .agg(F.collect_set("window").alias("windows"))
     )
-    # Rows without an id are added here, so that both joins read the same shuffled texts.
     found = repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumns({"windows": F.array().cast("array<long>"), "copy": F.lit(True)}))
+    found = stored(found, folder, "found")
     nameless = texts.where(F.col("doc_id").isNull()).withColumns({"windows": F.lit(None).cast("array<long>"), "copy": F.lit(False)})
     return (
         known.join(found, "doc_id", "left")
@@ -123,7 +127,7 @@ def _copies(texts: DataFrame) -> DataFrame:
 
     An id that stands for several texts is left to the probes.
     """
-    prints = texts.select("doc_id", F.sha2("text", 256).alias("print"))
+    prints = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("print"))
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     single = prints.groupBy("doc_id").agg(F.count("*").alias("n")).where("n = 1").select("doc_id")
     return prints.join(first, "print").where("doc_id > first").select("doc_id").join(single, "doc_id", "left_semi")
