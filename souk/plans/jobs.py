@@ -19,7 +19,7 @@ from souk.plans import analytics, learning, refresh, reports
 from souk.plans.warehouse import Warehouse, build_warehouse, lookup_dimensions
 from souk.session import new_job_dir, use_utc
 from souk.streaming import intake_stream, sales_incremental
-from souk.sources.export import export_json, read_json
+from souk.sources.export import export_json, json_ready, read_json
 from souk.sources.specs import INTAKE_SPECS, LOOKUPS, SPECS
 from souk.sources.store import TableStore, conform, delete_rows
 from souk.sources.tables import profile_sources, read_requests, read_sources, read_table, read_unchanged
@@ -244,6 +244,17 @@ def export_report_json_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_json(spark, path, EXPORT_SCHEMA)
 
 
+def export_order_lines_json_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes the warehouse, writes the published run's recent order lines as JSON and reads the file back."""
+    use_utc(spark)
+    root = new_job_dir(spark, "export")
+    refresh.refresh_warehouse(spark, read_unchanged(spark, source_dir), f"{root}/warehouse")
+    published = refresh.WarehouseStore(spark, f"{root}/warehouse").read_published()
+    report = reports.recent_order_lines(published, AS_OF, 90, 50000)
+    export_json(report, f"{root}/order_lines.json")
+    return read_json(spark, f"{root}/order_lines.json", json_ready(report).schema)
+
+
 def _intake(spark: SparkSession, source_dir: str) -> intake.Intake:
     s = sources(spark, source_dir)
     return intake.assess(read_requests(spark, source_dir), {n: s[n] for n in ingest.STORED})
@@ -266,7 +277,7 @@ def assign_line_sequence_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def request_constraint_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _intake(spark, source_dir).checks
+    return _intake(spark, source_dir).checks.select("request_id", "ok", "rule")
 
 
 def duplicate_order_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,6 +296,11 @@ def order_intake_batch_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.stored_outcomes(_intake_store(spark, source_dir))
 
 
+def rejected_order_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes in every request and returns the stored refusals with payload, rule and faulty line."""
+    return ingest.rejected_requests(_intake_store(spark, source_dir))
+
+
 def intake_order_headers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _intake_store(spark, source_dir).appended("order_header")
 

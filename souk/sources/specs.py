@@ -254,6 +254,20 @@ INTAKE_OUTCOME = TableSpec(
     ],
     keys=[("request_id",)],
 )
+INTAKE_REJECTED = TableSpec(
+    "intake_rejected",
+    [
+        ("request_id", LONG),
+        ("received_at", TS),
+        ("outcome", TEXT),
+        ("status", T.IntegerType()),
+        ("rule", TEXT),
+        ("error_line", T.IntegerType()),
+        ("ord_id", LONG),
+        ("payload", TEXT),
+    ],
+    keys=[("request_id",)],
+)
 INTAKE_HOURLY = TableSpec(
     "intake_hourly",
     [
@@ -265,4 +279,4 @@ INTAKE_HOURLY = TableSpec(
         ("constraint_failed", LONG),
     ],
 )
-INTAKE_SPECS = {**SPECS, "intake_outcome": INTAKE_OUTCOME, "intake_hourly": INTAKE_HOURLY}
+INTAKE_SPECS = {**SPECS, "intake_outcome": INTAKE_OUTCOME, "intake_hourly": INTAKE_HOURLY, "intake_rejected": INTAKE_REJECTED}

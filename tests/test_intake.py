@@ -238,3 +238,50 @@ def test_shape_matches_brute_force(spark, request, folder):
     want = {r.request_id: brute_force_shape(r.payload) for r in requests.collect()}
     diff = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not diff, diff[:10]
+
+
+def test_bodies_are_read_strictly(spark, stored, tmp_path):
+    # Made-up requests with bodies that a lenient parser would take.
+    good = body(1, [line()])
+    payloads = [
+        (1, f"  {good}\n", None),
+        (2, good.replace('"', "'"), "json"),
+        (3, good + " and more", "json"),
+        (4, good + "," + good, "json"),
+        (5, f"[{good}]", "json"),
+        (6, body(1, json.dumps([line()])), "header"),
+        (7, body(1, [line(), json.dumps(line())]), "line"),
+        (8, body(1, [line(price="1E2")]), "line"),
+        (9, good.replace('"unit_price": 10', '"unit_price": 1E2'), None),
+        (10, body(1, [line()], total_amount="ten"), "value"),
+        (11, "", "json"),
+        (12, None, "json"),
+        (13, good.replace('"unit_price": 10', '"unit_price": 123456789012.123456'), None),
+        (14, good.replace('"ord_id": 1,', '"ord_id": 1.5,'), "header"),
+        (15, body(1, [line(), None]), "line"),
+        (16, good.replace('"unit_price": 10', '"unit_price": 1e300'), None),
+    ]
+    requests = spark.createDataFrame(
+        [(k, datetime(2026, 6, 1), p) for k, p, _ in payloads], "request_id bigint, received_at timestamp_ntz, payload string"
+    )
+    shaped = intake.shape(intake.decode(requests))
+    got = {r.request_id: (r.valid, r.shape_rule) for r in shaped.collect()}
+    assert got == {k: (rule is None, rule) for k, _, rule in payloads}
+    prices = {r.request_id: str(r.lines[0].unit_price) for r in intake.parse(shaped).collect()}
+    assert prices == {1: "10.000000", 9: "100.000000", 13: "123456789012.123456", 16: "999999999999.999999"}
+
+
+def test_rejected_requests_keep_payload_and_rule(spark, small):
+    requests = spark.read.parquet(f"{small}/order_request.parquet")
+    refused = {r.request_id: r for r in jobs.rejected_order_requests_job(spark, small).collect()}
+    outcomes = {r.request_id: r for r in jobs.order_intake_batch_job(spark, small).collect()}
+    assert set(refused) == {k for k, r in outcomes.items() if r.outcome != "accepted"}
+    sent = {r.request_id: r.payload for r in requests.collect()}
+    rules = {
+        "invalid": {"json", "header", "line", "value"},
+        "duplicate": {"stored", "batch"},
+        "constraint": {"user", "pay_stat", "product", "shp_stat", "width", "seq"},
+    }
+    for k, r in refused.items():
+        assert r.payload == sent[k] and r.rule in rules[r.outcome]
+        assert (r.error_line is not None) == (r.rule in ("line", "product", "shp_stat"))
