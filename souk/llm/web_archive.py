@@ -26,12 +26,15 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souk.llm.components import stored
 from souk.session import new_job_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PACKAGE_BYTES = 8 << 20
 #: Payloads shorter than this are always stored whole.
 LEAST_SHARED = 100
+#: Level of gzip for records: higher ones cost much more time than they save in space.
+LEVEL = 1
 
 
 def _record(page_id: int, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -69,8 +72,12 @@ def _package(records: list[bytes], index: list[dict]) -> bytes:
 def _packages(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     records, index, size = [], [], 0
     for batch in batches:
-        for page_id, url, html, digest, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
-            data = gzip.compress(_record(page_id, html.encode(), digest, refers_to), 6, mtime=0)
+        ids, urls, pages, copies = (batch.column(c) for c in ("page_id", "url", "html", "copies"))
+        for page_id, url, html, own in zip(ids.to_pylist(), urls.to_pylist(), pages.cast(pa.binary()).to_pylist(), copies.to_pylist()):
+            payload = html or b""
+            digest = hashlib.sha256(payload)
+            refers_to = next((c["first"] for c in own or () if c["digest"] == digest.digest()), None)
+            data = gzip.compress(_record(page_id, payload, digest.hexdigest(), refers_to), LEVEL, mtime=0)
             index.append({"page_id": page_id, "url": url, "offset": size, "length": len(data)})
             records.append(data)
             size += len(data)
@@ -90,23 +97,25 @@ def write_packages(pages: DataFrame, folder: str, limit: int = PACKAGE_BYTES) ->
     raise an error.  Repeated rows are each stored.  Other columns are ignored, and
     an empty table writes no package.
     """
-    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(
         F.coalesce(F.col("page_id").cast("long"), F.raise_error(F.lit("a page without page_id")).cast("long")).alias("page_id"),
         F.col("url").cast("string").alias("url"),
-        html.alias("html"),
-        F.sha2(html, 256).alias("digest"),
+        F.col("html").cast("string").alias("html"),
     )
-    shared = (
-        rows.where(F.octet_length("html") >= LEAST_SHARED)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("digest", "first")
+    # Payloads are hashed once and joined by page, so that a payload of very many pages gathers nowhere.
+    digests = stored(
+        rows.where(F.octet_length("html") >= LEAST_SHARED).select("page_id", F.unhex(F.sha2("html", 256)).alias("digest")),
+        new_job_dir(pages.sparkSession, "web_archive"),
+        "digests",
     )
-    placed = rows.join(shared, "digest", "left").select(
-        "page_id", "url", "html", "digest", F.when(F.col("page_id") > F.col("first"), F.col("first")).alias("refers_to")
+    shared = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
+    copies = (
+        digests.join(shared, "digest")
+        .where("page_id > first")
+        .groupBy("page_id")
+        .agg(F.collect_set(F.struct("digest", "first")).alias("copies"))
     )
+    placed = rows.join(copies, "page_id", "left")
     packages = placed.mapInArrow(lambda b: _packages(b, limit), "package binary")
     packages.select(F.col("package").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
 
