@@ -10,12 +10,25 @@ natural key, so a recomputed task numbers exactly the same rows the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
 
 
+def rank_bucket(members: DataFrame, natural_key: str, buckets: int) -> Column:
+    """Number of the key range a member falls into, the ranges holding about equally many members.
+
+    Ranges are cut by rank, not by width, so a few far-off keys do not leave all
+    others in one range.
+    """
+    if buckets == 1:
+        return F.lit(0)
+    shares = [k / buckets for k in range(1, buckets)]
+    cuts = members.agg(F.percentile_approx(natural_key, shares, 100 * buckets)).first()[0] or []
+    return F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))), lambda cut: cut < F.col(natural_key)))
+
+
 def assign_surrogate_keys(
     members: DataFrame,
     natural_key: str,
@@ -24,16 +37,9 @@ def assign_surrogate_keys(
     rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``key`` = start_after + 1, 2, ... to members in natural-key order."""
-    stats = members.agg(
-        F.count(F.lit(1)).alias("n"), F.min(natural_key).alias("lo"), F.max(natural_key).alias("hi")
-    ).first()
-    n, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
-    if n == 0:
-        return members.withColumn(key, F.lit(None).cast("bigint")).select(key, *members.columns)
+    n = members.count()
     buckets = max(1, -(-n // rows_per_bucket))
-    width = (int(hi) - int(lo)) // buckets + 1
-    bucket = F.expr(f"(`{natural_key}` - {int(lo)}) div {width}").cast("bigint")
-    tagged = members.withColumn("__bucket", bucket)
+    tagged = members.withColumn("__bucket", rank_bucket(members, natural_key, buckets))
     counts = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__bucket",
