@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.cleaning import month_start
+from souk.plans.reports import between
 from souk.plans.warehouse import Warehouse
+from souk.session import new_job_dir
 
 
 def top_k_per_group(
@@ -154,10 +156,14 @@ def product_pairs(w: Warehouse, min_orders: int = 5) -> DataFrame:
 
     A pair can only reach min_orders when both of its products do, so baskets
     are first cut down to frequent products; pairs are then formed within each
-    (small) basket by an equi-join on the order, never by a cross join.
+    (small) basket by an equi-join on the order, never by a cross join.  Baskets
+    are read several times, so they are written once to the working folder.
     """
     ids = w.dim_product.select("prd_key", "prd_id")
     baskets = w.fact_order_line.select("ord_id", "prd_key").distinct().join(ids, "prd_key").select("ord_id", "prd_id")
+    spark, path = baskets.sparkSession, new_job_dir(baskets.sparkSession, "baskets")
+    baskets.write.parquet(path)
+    baskets = spark.read.parquet(path)
     item_orders = baskets.groupBy("prd_id").agg(F.count(F.lit(1)).alias("orders"))
     total_orders = baskets.select("ord_id").distinct().count()
     frequent = item_orders.where(F.col("orders") >= min_orders)
@@ -208,7 +214,7 @@ def stock_cover(w: Warehouse, as_of: str, days: int = 30) -> DataFrame:
     end = F.lit(as_of).cast("timestamp_ntz")
     start = end - F.make_dt_interval(F.lit(days))
     units = (
-        w.fact_order_line.where((F.col("order_date") >= start) & (F.col("order_date") < end))
+        between(w.fact_order_line, start, end)
         .groupBy("prd_key")
         .agg(F.sum("qty").alias("units"))
     )
@@ -328,7 +334,7 @@ def shipping_backlog(w: Warehouse, as_of: str, days: int = 3) -> DataFrame:
     """Per shop: paid lines not delivered and older than ``days`` days."""
     cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
     paid = w.fact_order.where(F.col("pay_stat_id") == 2).select("ord_id")
-    lines = w.fact_order_line.where(F.col("shp_stat_id").isin(1, 2) & (F.col("order_date") < cutoff)).join(
+    lines = between(w.fact_order_line, end=cutoff).where(F.col("shp_stat_id").isin(1, 2)).join(
         paid, "ord_id", "left_semi"
     )
     per_order = lines.groupBy("shop_key", "ord_id").agg(

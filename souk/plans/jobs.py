@@ -2,9 +2,10 @@
 
 These are the runnable entry points of the library.  Each reads the
 operational tables through ``read_sources`` (or the raw requests), runs one
-job and returns its result as a DataFrame.  Reports over the warehouse build
-the warehouse lazily from the sources (a first load); production readers use
-``souk.plans.refresh.WarehouseStore`` instead.
+job and returns its result as a DataFrame.  Reports and analyses read the
+newest published run of the warehouse folder that the session setting
+``spark.souk.warehouse`` names; without it they build the warehouse lazily from
+the sources (a first load).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from souk.sources.specs import INTAKE_SPECS, LOOKUPS, SPECS
 from souk.sources.store import TableStore, conform, delete_rows
 from souk.sources.tables import profile_sources, read_requests, read_sources, read_table, read_unchanged
 
+WAREHOUSE_CONF = "spark.souk.warehouse"
 AS_OF = "2026-07-01 00:00:00"
 
 
@@ -41,6 +43,18 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return build_warehouse(sources(spark, source_dir))
 
 
+def reporting_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The newest published run if the session names a warehouse folder, else a first load of the sources."""
+    folder = spark.conf.get(WAREHOUSE_CONF, None)
+    if not folder:
+        return warehouse(spark, source_dir)
+    use_utc(spark)
+    published = refresh.WarehouseStore(spark, folder).read_published()
+    if published is None:
+        raise ValueError(f"{folder} holds no published run; refresh the warehouse first")
+    return published
+
+
 def _stored(frame: DataFrame, job: str) -> DataFrame:
     """Write a job's table and return it as read back."""
     path = new_job_dir(frame.sparkSession, job)
@@ -60,7 +74,7 @@ def read_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_daily(warehouse(spark, source_dir).fact_order, AS_OF, 180)
+    return reports.sales_daily(reporting_warehouse(spark, source_dir).fact_order, AS_OF, 180)
 
 
 def fact_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,15 +106,15 @@ def campaign_bridge_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_line_flat_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.order_line_flat(warehouse(spark, source_dir))
+    return reports.order_line_flat(reporting_warehouse(spark, source_dir))
 
 
 def campaign_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.campaign_products(warehouse(spark, source_dir))
+    return reports.campaign_products(reporting_warehouse(spark, source_dir))
 
 
 def recent_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.recent_order_lines(warehouse(spark, source_dir), AS_OF, 90, 50000)
+    return reports.recent_order_lines(reporting_warehouse(spark, source_dir), AS_OF, 90, 50000)
 
 
 def receipt_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,43 +127,43 @@ def campaign_periods_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_shop_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.sales_by_shop_month(warehouse(spark, source_dir))
+    return analytics.sales_by_shop_month(reporting_warehouse(spark, source_dir))
 
 
 def sales_by_category_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.sales_by_category_month(warehouse(spark, source_dir))
+    return analytics.sales_by_category_month(reporting_warehouse(spark, source_dir))
 
 
 def top_products_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_products_by_category(warehouse(spark, source_dir), 10)
+    return analytics.top_products_by_category(reporting_warehouse(spark, source_dir), 10)
 
 
 def customer_order_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.customer_order_summary(warehouse(spark, source_dir).fact_order, AS_OF)
+    return analytics.customer_order_summary(reporting_warehouse(spark, source_dir).fact_order, AS_OF)
 
 
 def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.customer_cohort_retention(warehouse(spark, source_dir).fact_order)
+    return analytics.customer_cohort_retention(reporting_warehouse(spark, source_dir).fact_order)
 
 
 def product_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.product_pairs(warehouse(spark, source_dir), 5)
+    return analytics.product_pairs(reporting_warehouse(spark, source_dir), 5)
 
 
 def shop_rating_from_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.shop_rating_from_lines(warehouse(spark, source_dir))
+    return analytics.shop_rating_from_lines(reporting_warehouse(spark, source_dir))
 
 
 def stock_cover_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.stock_cover(warehouse(spark, source_dir), AS_OF, 30)
+    return analytics.stock_cover(reporting_warehouse(spark, source_dir), AS_OF, 30)
 
 
 def campaign_window_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.campaign_window_sales(warehouse(spark, source_dir))
+    return analytics.campaign_window_sales(reporting_warehouse(spark, source_dir))
 
 
 def shipping_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.shipping_backlog(warehouse(spark, source_dir), AS_OF, 3)
+    return analytics.shipping_backlog(reporting_warehouse(spark, source_dir), AS_OF, 3)
 
 
 def late_entry_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,7 +172,7 @@ def late_entry_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def header_line_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.header_line_reconciliation(warehouse(spark, source_dir))
+    return analytics.header_line_reconciliation(reporting_warehouse(spark, source_dir))
 
 
 def payment_status_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,11 +181,11 @@ def payment_status_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_daily_buyers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_daily_buyers(warehouse(spark, source_dir).fact_order)
+    return analytics.approx_daily_buyers(reporting_warehouse(spark, source_dir).fact_order)
 
 
 def approx_order_value_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_order_value_quantiles(warehouse(spark, source_dir).fact_order)
+    return analytics.approx_order_value_quantiles(reporting_warehouse(spark, source_dir).fact_order)
 
 
 def check_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -445,20 +459,20 @@ def synthetic_warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return learning.customer_segments(warehouse(spark, source_dir).fact_order, AS_OF)
+    return learning.customer_segments(reporting_warehouse(spark, source_dir).fact_order, AS_OF)
 
 
 def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return learning.product_recommendations(warehouse(spark, source_dir), 5, 5)
+    return learning.product_recommendations(reporting_warehouse(spark, source_dir), 5, 5)
 
 
 def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return learning.demand_forecast(warehouse(spark, source_dir), AS_OF, 28, 8)
+    return learning.demand_forecast(reporting_warehouse(spark, source_dir), AS_OF, 28, 8)
 
 
 def campaign_uplift_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.campaign_uplift(warehouse(spark, source_dir))
+    return analytics.campaign_uplift(reporting_warehouse(spark, source_dir))
 
 
 def repeat_purchase_interval_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.repeat_purchase_interval(warehouse(spark, source_dir))
+    return analytics.repeat_purchase_interval(reporting_warehouse(spark, source_dir))

@@ -8,7 +8,7 @@ that turn out small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions.cleaning import day_cutoff, month_start
@@ -16,18 +16,26 @@ from souk.plans.warehouse import Warehouse
 from souk.sources.specs import PERIODS
 
 
-def since(df: DataFrame, as_of: str, days: int) -> DataFrame:
-    """Rows with order_date at or after the cutoff; no upper bound.
+def between(df: DataFrame, start: Column | None = None, end: Column | None = None) -> DataFrame:
+    """Rows with order_date from ``start`` on and before ``end``, where given.
 
     Facts read from a published run carry the ``order_month`` partition
-    column; the matching month predicate lets the scan skip older months,
+    column; the matching month predicates let the scan skip other months,
     which a filter on the time alone does not do.
     """
-    cutoff = day_cutoff(as_of, days)
-    out = df.where(F.col("order_date") >= cutoff)
-    if "order_month" in df.columns:
-        out = out.where(F.col("order_month") >= month_start(cutoff))
-    return out
+    months = "order_month" in df.columns
+    if start is not None:
+        df = df.where(F.col("order_date") >= start)
+        df = df.where(F.col("order_month") >= month_start(start)) if months else df
+    if end is not None:
+        df = df.where(F.col("order_date") < end)
+        df = df.where(F.col("order_month") <= month_start(end)) if months else df
+    return df
+
+
+def since(df: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Rows of the last ``days`` days before ``as_of`` and all later ones."""
+    return between(df, day_cutoff(as_of, days))
 
 
 def _names(df: DataFrame, id_col: str, out: str) -> DataFrame:

@@ -89,7 +89,8 @@ def fact_order_line(
     product source and that product's shop in the shop source.  The line
     amount is computed from cleaned inputs before their own rounding.
     """
-    lines = unique_lines(ord_dtl)
+    # One shuffle by order serves both the grouping by line and the join with orders.
+    lines = unique_lines(ord_dtl.repartition("ord_id"))
     keys = product_keys(product, shop, dim_product, dim_shop)
     qty = non_negative("qty")
     price = non_negative("unit_price")

@@ -1,10 +1,13 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from souk.operators.keys import assign_surrogate_keys, merge_dimension
+from souk.operators.keys import assign_surrogate_keys, merge_dimension, rank_bucket
+from souk.plans import jobs
 from souk.plans.refresh import REPORTED, WarehouseStore, without_storage_columns, refresh_warehouse
 from souk.plans.warehouse import build_warehouse
-from souk.sources.tables import read_sources
+from souk.sources.tables import read_sources, read_unchanged
 
 
 def same_rows(a, b):
@@ -81,3 +84,29 @@ def test_surrogate_keys_dense_and_independent_of_partitioning(spark):
     rows = sorted((r.nk, r.k) for r in a.collect())
     assert [k for _, k in rows] == list(range(11, 5011))
     assert same_rows(a, b)
+
+
+def test_far_off_key_does_not_fill_one_bucket(spark):
+    ids = spark.range(5000).select("id").unionByName(spark.createDataFrame([(10**15,)], "id long"))
+    numbered = assign_surrogate_keys(ids, "id", "k", rows_per_bucket=500)
+    assert [r.k for r in numbered.orderBy("id").collect()] == list(range(1, 5002))
+    sizes = ids.groupBy(rank_bucket(ids, "id", 10)).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) < 600
+
+
+def test_reports_read_the_published_run(spark, tiny, tmp_path):
+    names = ["sales_daily", "order_line_flat", "stock_cover", "shipping_backlog", "product_pairs"]
+    built = {n: getattr(jobs, f"{n}_job")(spark, tiny) for n in names}
+    spark.conf.set(jobs.WAREHOUSE_CONF, f"{tmp_path}/w")
+    try:
+        with pytest.raises(ValueError):
+            jobs.sales_daily_job(spark, tiny)
+        refresh_warehouse(spark, read_unchanged(spark, tiny), f"{tmp_path}/w")
+        for name, expected in built.items():
+            served = getattr(jobs, f"{name}_job")(spark, "/no/sources")
+            assert same_rows(served, expected), name
+            if name in ("sales_daily", "stock_cover", "shipping_backlog"):
+                filters = re.findall(r"PartitionFilters: \[([^\]]+)", served._jdf.queryExecution().toString())
+                assert any("order_month" in f for f in filters), name
+    finally:
+        spark.conf.unset(jobs.WAREHOUSE_CONF)
