@@ -467,7 +467,7 @@ def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return learning.demand_forecast(reporting_warehouse(spark, source_dir), AS_OF, 28, 8)
+    return learning.demand_forecast(reporting_warehouse(spark, source_dir), AS_OF, 28)
 
 
 def campaign_uplift_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,22 +35,37 @@ def test_recommendations_match_brute_force(spark, tiny):
     assert got == want
 
 
-def test_forecast_smooths_the_whole_history(spark, tiny):
-    w = jobs.warehouse(spark, tiny)
-    out = learning.demand_forecast(w, "2026-07-01 00:00:00", 14, 0.8)
-    assert out.count() == w.dim_product.count() * 14
+def smoothed_units(w, fading):
+    """Units by product and weekday, each week before 2026-07-01 counting ``fading`` times the week after it."""
     ids = {r.prd_key: r.prd_id for r in w.dim_product.collect()}
     sums = defaultdict(float)
     for r in w.fact_order_line.where(
         F.to_date("order_date") < F.lit("2026-07-01")
     ).select("prd_key", F.to_date("order_date").alias("day"), "qty").collect():
         weeks = ((date(2026, 7, 1) - r.day).days - 1) // 7
-        sums[(ids[r.prd_key], r.day.isoweekday() % 7 + 1)] += float(r.qty) * 0.2 * 0.8**weeks
+        sums[(ids[r.prd_key], r.day.isoweekday() % 7 + 1)] += float(r.qty) * (1 - fading) * fading**weeks
+    return sums
+
+
+def test_forecast_smooths_the_whole_history(spark, tiny):
+    w = jobs.warehouse(spark, tiny)
+    out = learning.demand_forecast(w, "2026-07-01 00:00:00", 14, 0.8)
+    assert out.count() == w.dim_product.count() * 14
+    sums = smoothed_units(w, 0.8)
     for r in out.collect():
         wd = (r.forecast_day.isoweekday() % 7) + 1
         assert abs(r.units - sums.get((r.prd_id, wd), 0.0)) < 1e-9
 
 
+def test_forecast_job_favours_recent_weeks(spark, tiny):
+    w = jobs.warehouse(spark, tiny)
+    sums = smoothed_units(w, 0.9)
+    rows = jobs.demand_forecast_job(spark, tiny).collect()
+    assert len(rows) == w.dim_product.count() * 28 and any(r.units > 0 for r in rows)
+    for r in rows:
+        assert abs(r.units - sums.get((r.prd_id, r.forecast_day.isoweekday() % 7 + 1), 0.0)) < 1e-9
+
+
 def test_segments_cover_every_customer_by_spend(spark, tiny):
     fo = jobs.warehouse(spark, tiny).fact_order
     seg = learning.customer_segments(fo, "2026-07-01 00:00:00", k=3)
