@@ -463,7 +463,7 @@ def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return learning.product_recommendations(reporting_warehouse(spark, source_dir), 5, 5)
+    return learning.product_recommendations(reporting_warehouse(spark, source_dir), 5)
 
 
 def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:

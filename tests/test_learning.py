@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from souk.plans import jobs, learning
 
 
-def test_recommendations_match_brute_force(spark, tiny):
-    w = jobs.warehouse(spark, tiny)
-    got = {(r.usr_id, r.rank): (r.prd_id, r.score) for r in learning.product_recommendations(w, 5, 2).collect()}
+def best_partners(w, least):
+    """The five best products by (customer, rank), from pairs that share at least ``least`` baskets; and all pairs."""
     ids = {r.prd_key: r.prd_id for r in w.dim_product.collect()}
     lines = [(r.ord_id, r.usr_id, ids[r.prd_key]) for r in w.fact_order_line.select("ord_id", "usr_id", "prd_key").collect()]
     baskets = defaultdict(set)
@@ -22,16 +21,28 @@ def test_recommendations_match_brute_force(spark, tiny):
             for b in items:
                 if a != b:
                     pair[(a, b)] += 1
-    pair = {k: v for k, v in pair.items() if v >= 2}
     want = {}
     for u, items in bought.items():
         score = defaultdict(int)
         for (a, b), n in pair.items():
-            if a in items and b not in items:
+            if n >= least and a in items and b not in items:
                 score[b] += n
         ranked = sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
         for i, (p, s) in enumerate(ranked, 1):
             want[(u, i)] = (p, float(s))
+    return want, pair
+
+
+def test_recommendations_match_brute_force(spark, tiny):
+    w = jobs.warehouse(spark, tiny)
+    got = {(r.usr_id, r.rank): (r.prd_id, r.score) for r in learning.product_recommendations(w, 5, 2).collect()}
+    assert got == best_partners(w, 2)[0]
+
+
+def test_recommendation_job_counts_pairs_seen_once(spark, tiny):
+    want, pair = best_partners(jobs.warehouse(spark, tiny), 1)
+    assert 1 in pair.values() and want != best_partners(jobs.warehouse(spark, tiny), 2)[0]
+    got = {(r.usr_id, r.rank): (r.prd_id, r.score) for r in jobs.product_recommendations_job(spark, tiny).collect()}
     assert got == want
 
 
