@@ -2,9 +2,11 @@
 
 A long unbroken string is taken for a random secret when
 
-* its encoding (hex, base32, alphanumeric, base64) is inferred from its characters,
-  and none of three tests speaks against uniform draws from that alphabet:
-  chi-squared on the characters, a runs test and a serial correlation test; and
+* its encoding is inferred from its letters and digits, as the smallest alphabet that
+  holds them, and none of three tests speaks against uniform draws from it:
+  chi-squared on the characters, a runs test and a serial correlation test.  Padding,
+  separators and the two signs of base64 are left out of these tests, since the
+  letters and digits of a random string are uniform without them; and
 * ordinary writing hardly ever yields it: its likelihood under the corpus's own
   letter pairs, over that of uniform draws, bounds the chance of so random a
   string in ordinary text (Markov's inequality), which makes it a valid p-value.
@@ -34,15 +36,19 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 HINTS = (b"passw", b"secret", b"token", b"api")
 SHORTEST = 20
+#: Letters and digits of the encodings, smallest first.
 ALPHABETS = [
     b"0123456789abcdef",
     b"0123456789ABCDEF",
+    b"abcdefghijklmnopqrstuvwxyz234567",
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    b"0123456789abcdefghijklmnopqrstuvwxyz",
+    b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 ]
+SIGNS = b"+/-_="
 TOKEN = np.zeros(256, bool)
-TOKEN[list(ALPHABETS[-1])] = True
+TOKEN[list(ALPHABETS[-1] + SIGNS)] = True
 #: Lengths from which a new class begins, and the finest step of a p-value's negative decimal logarithm.
 LENGTHS = (SHORTEST, 32, 48, 96)
 STEPS, PER_TEN = 200, 4
@@ -91,13 +97,16 @@ def evidence(string: bytes, pairs: np.ndarray) -> int:
     ``pairs`` holds the decimal logarithm of each byte's chance to follow another.
     Strings of one kind of character, such as words or numbers, are no secrets.
     """
-    characters = set(string)
-    if not (characters & set(b"0123456789") and characters - set(b"0123456789+/-_=")):
+    string = string.rstrip(b"=")
+    letters = string.translate(None, SIGNS)
+    characters = set(letters)
+    if not (characters & set(b"0123456789") and characters - set(b"0123456789")):
         return 0
     alphabet = next(a for a in ALPHABETS if characters <= set(a))
+    size = len(alphabet) + len(set(string) - characters)
     codes = np.frombuffer(string, np.uint8).astype(np.int64)
-    ratio = -len(string) * math.log10(len(alphabet)) - float(pairs[codes[:-1] * 256 + codes[1:]].sum())
-    if ratio <= 0 or not looks_uniform(string, alphabet):
+    ratio = -len(string) * math.log10(size) - float(pairs[codes[:-1] * 256 + codes[1:]].sum())
+    if ratio <= 0 or not looks_uniform(letters, alphabet):
         return 0
     return min(STEPS - 1, int(ratio * PER_TEN))
 

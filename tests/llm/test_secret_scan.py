@@ -1,9 +1,12 @@
 """Known secret forms against plain patterns, and random strings among ordinary words.  All credentials are made up."""
 
+import base64
 import random
 import re
 
-from souk.llm.secret_scan import find_secrets, redact_secrets
+import numpy as np
+
+from souk.llm.secret_scan import evidence, find_secrets, redact_secrets
 
 SPECS = (
     ("assign", r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -47,3 +50,23 @@ def test_redaction_keeps_everything_else(spark):
     rows = [(1, f"é token = {secret} end"), (2, None), (3, "clean text"), (3, "clean text")]
     got = sorted(((r.doc_id, r.text) for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
     assert got == [(1, "é [secret] end"), (2, None), (3, "clean text"), (3, "clean text")]
+
+
+def test_random_strings_of_every_encoding_and_length():
+    draw = random.Random(5)
+    encodings = {
+        "hex": lambda b: b.hex().encode(),
+        "HEX": lambda b: b.hex().upper().encode(),
+        "groups": lambda b: b.hex("-", 4).encode(),
+        "BASE32": base64.b32encode,
+        "base32": lambda b: base64.b32encode(b).lower(),
+        "base64": base64.b64encode,
+        "base64url": base64.urlsafe_b64encode,
+        "a-z0-9": lambda b: bytes(draw.choices(b"abcdefghijklmnopqrstuvwxyz0123456789", k=len(b))),
+        "A-Z0-9": lambda b: bytes(draw.choices(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=len(b))),
+    }
+    pairs = np.full(1 << 16, -3.0)  # writing in which every pair of bytes is rare
+    for name, encoded in encodings.items():
+        for length in (32, 64, 100, 400, 1000, 3000):
+            missed = sum(evidence(encoded(draw.randbytes(length)), pairs) == 0 for _ in range(100))
+            assert missed <= 3, (name, length, missed)
