@@ -1,74 +1,84 @@
 """Interleaving sources to target weights with proportionate-fair (Pfair) scheduling.
 
-Documents of a source are dealt into blocks.  With a target share w, block i of
-a source may not start before slot floor((i - 1) / w) and is due by ceil(i / w);
-taking the released block with the earliest deadline keeps every source within
-less than one block of its share at every point.  Shares are whole parts of
-``PARTS``, so the schedule repeats after that many slots: one period is worked
-out, and every block's slot follows by arithmetic, however many there are.
-When a source has no blocks left, the others go on with their shares scaled up.
+Documents of a source are dealt into blocks.  In an ideal mix all sources flow at
+once, each at its share of the weights, and when one runs dry the others go on with
+their shares scaled up.  A block may not start before the ideal mix reaches it and is
+due when the ideal mix has passed it; taking the released block with the earliest
+deadline keeps every source within less than one block of its share at every point.
+
+Each slot depends on those before it, so one task deals them out.  It sees the sources'
+sizes only, holds one entry for each source, and passes the slots on as a table.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from itertools import accumulate, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PARTS = 10_000
-MAX_SOURCES = 1_000
 #: Documents that are numbered together in one sort.
 BUCKET_ROWS = 4_096
+#: Slots that are passed on together.
+BATCH_SLOTS = 65_536
 
 
-def whole_parts(shares: list[float]) -> list[int]:
-    """Shares as whole parts of ``PARTS``, at least one each, by largest remainders."""
-    total = sum(shares)
-    exact = [1 + (PARTS - len(shares)) * share / total for share in shares]
-    parts = [int(x) for x in exact]
-    for k in sorted(range(len(exact)), key=lambda k: parts[k] - exact[k])[: PARTS - sum(parts)]:
-        parts[k] += 1
-    return parts
-
-
-def one_period(parts: list[int]) -> list[list[int]]:
-    """The slots of each source's blocks within one period, by earliest deadline first."""
-    slots: list[list[int]] = [[] for _ in parts]
-    waiting = [(0, k) for k in range(len(parts))]  # release of each source's next block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int]] = []
-    for slot in range(PARTS):
-        while waiting and waiting[0][0] <= slot:
+def take_turns(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """(source, block) of each slot in turn, for sources that all have blocks and a weight.
+
+    Time is counted in blocks per weight: a source's block i flows from i / weight to
+    (i + 1) / weight, whichever other sources are left.
+    """
+    ends = sorted((n / w, k) for k, (n, w) in enumerate(zip(blocks, weights)))
+    flowing = list(accumulate(weights[k] for _, k in reversed(ends)))[::-1]  # weight left before each end
+    ended = passed = 0
+    done = [0] * len(blocks)
+    waiting = [(0.0, k) for k in range(len(blocks))]
+    ready: list[tuple[float, int]] = []
+    for slot in range(sum(blocks)):
+        while ended < len(ends) - 1 and slot + 1 - passed > ends[ended][0] * flowing[ended]:
+            passed += blocks[ends[ended][1]]
+            ended += 1
+        now = (slot + 1 - passed) / flowing[ended] * (1 - 1e-12)  # a start on the slot's very end is too late
+        while waiting and (waiting[0][0] < now or not ready):
             k = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[k]) + 1) * PARTS // parts[k]), k))
+            heapq.heappush(ready, ((done[k] + 1) / weights[k], k))
         k = heapq.heappop(ready)[1]
-        slots[k].append(slot)
-        if len(slots[k]) < parts[k]:
-            heapq.heappush(waiting, (len(slots[k]) * PARTS // parts[k], k))
-    return slots
+        yield k, done[k]
+        done[k] += 1
+        if done[k] < blocks[k]:
+            heapq.heappush(waiting, (done[k] / weights[k], k))
 
 
-def schedule(blocks: list[int], weights: list[float]) -> list[list[tuple[int, int, list[int]]]]:
-    """For each source its stretches: (first block, first slot, slots within a period).
+def schedule(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """(source, block) of each slot in turn; sources without weight follow the others, in proportion to their size."""
+    for some in ([k for k, w in enumerate(weights) if w > 0], [k for k, w in enumerate(weights) if w <= 0]):
+        some = [k for k in some if blocks[k]]
+        for k, block in take_turns([blocks[k] for k in some], [weights[k] if weights[k] > 0 else blocks[k] for k in some]):
+            yield some[k], block
 
-    A stretch lasts until some source runs out.  Sources without weight follow
-    when all others are done, in proportion to their size.
-    """
-    stretches: list[list[tuple[int, int, list[int]]]] = [[] for _ in blocks]
-    done, start = [0] * len(blocks), 0
-    while left := [k for k, n in enumerate(blocks) if done[k] < n]:
-        active = [k for k in left if weights[k] > 0] or left
-        parts = whole_parts([weights[k] or blocks[k] for k in active])
-        periods = dict(zip(active, one_period(parts)))
-        for k, slots in periods.items():
-            stretches[k].append((done[k], start, slots))
-        last = {k: divmod(blocks[k] - done[k] - 1, len(slots)) for k, slots in periods.items()}
-        length = min(turn * PARTS + periods[k][place] + 1 for k, (turn, place) in last.items())
-        for k, slots in periods.items():
-            done[k] += length // PARTS * len(slots) + sum(slot < length % PARTS for slot in slots)
-        start += length
-    return stretches
+
+def _slots(sizes: DataFrame, weights: dict[str | None, float] | None, block: int) -> DataFrame:
+    """The slot of each block, from a table of each source's key, name and number of documents."""
+
+    def dealt_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r["mix_source"], r["name"], r["n"]) for batch in batches for r in batch.to_pylist())
+        shares = [n**0.5 if weights is None else float(weights.get(name, 0)) for _, name, n in rows]
+        turns, slot = schedule([-(-n // block) for *_, n in rows], shares), 0
+        while some := list(islice(turns, BATCH_SLOTS)):
+            yield pa.record_batch(
+                {
+                    "mix_source": pa.array([rows[k][0] for k, _ in some], pa.string()),
+                    "mix_block": pa.array([b for _, b in some], pa.int64()),
+                    "mix_slot": pa.array(range(slot, slot + len(some)), pa.int64()),
+                }
+            )
+            slot += len(some)
+
+    return sizes.repartition(1).mapInArrow(dealt_out, "mix_source string, mix_block long, mix_slot long")
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, block: int = 16) -> DataFrame:
@@ -80,44 +90,35 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     lifts small sources.  Sources missing from ``weights`` come last.  A null
     source is a source of its own; null and repeated ids get places of their own.
     Positions are unique and leave gaps after a source's last, partly filled block.
-    Columns of the same names are replaced.  More than ``MAX_SOURCES`` sources
-    raise a ValueError; an empty table stays empty.
+    Columns of the same names are replaced.  An empty table stays empty.
     """
-    spark = docs.sparkSession
-    sizes = docs.groupBy("source").count().limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"a mix takes up to {MAX_SOURCES} sources; group them first")
-    names = [r["source"] for r in sizes]
-    shares = [r["count"] ** 0.5 if weights is None else float(weights.get(r["source"], 0)) for r in sizes]
-    plan = schedule([-(-r["count"] // block) for r in sizes], shares)
-    stretches = spark.createDataFrame(
-        list(zip(names, plan)), "mix_source string, mix_plan array<struct<first: long, start: long, slots: array<int>>>"
-    )
+    sizes = docs.groupBy(F.col("source").cast("string").alias("name")).agg(F.count("*").alias("n"))
+    key = lambda name: F.coalesce(F.concat(F.lit("="), name), F.lit(""))  # never null, so that it joins
+    plan = _slots(sizes.select(key(F.col("name")).alias("mix_source"), "name", "n"), weights, block)
 
-    buckets = max(1, -(-max([r["count"] for r in sizes], default=0) // BUCKET_ROWS))
+    buckets = max(1, -(-(sizes.agg(F.max("n")).first()[0] or 0) // BUCKET_ROWS))
     order = F.xxhash64(F.col("doc_id"))
-    dealt = docs.withColumn("mix_bucket", F.pmod(order, F.lit(buckets)))
-    before = Window.partitionBy("mix_source").orderBy("mix_key").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        dealt.groupBy(F.col("source").alias("mix_source"), F.col("mix_bucket").alias("mix_key"))
+    dealt = docs.withColumns({"mix_source": key(F.col("source").cast("string")), "mix_bucket": F.pmod(order, F.lit(buckets))})
+    before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    turns = (
+        dealt.groupBy("mix_source", "mix_bucket")
         .agg(F.count("*").alias("n"))
-        .select("mix_source", "mix_key", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_offset"))
+        .withColumn("mix_offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .withColumn("mix_block", F.explode(F.sequence(F.floor(F.col("mix_offset") / block), F.floor((F.col("mix_offset") + F.col("n") - 1) / block))))
+        .join(plan, ["mix_source", "mix_block"])
+        .groupBy("mix_source", "mix_bucket")
+        .agg(F.first("mix_offset").alias("mix_offset"), F.sort_array(F.collect_list("mix_slot")).alias("mix_slots"))
     )
-    within = Window.partitionBy("source", "mix_bucket").orderBy(order, "doc_id")
-    place = F.col("mix_offset") + F.col("mix_row") - 1
-    current = F.element_at(F.filter("mix_plan", lambda s: s["first"] <= F.col("block")), -1)
-    turn = F.col("block") - F.col("mix_now.first")
-    period = F.size("mix_now.slots")
+    within = Window.partitionBy("mix_source", "mix_bucket").orderBy(order, "doc_id")
+    first = F.floor(F.col("mix_offset") / block)
     return (
         dealt.withColumn("mix_row", F.row_number().over(within))
-        .join(offsets, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_bucket") == F.col("mix_key")))
-        .drop("mix_source")
-        .withColumns({"mix_place": place, "block": F.floor(place / block)})
-        .join(F.broadcast(stretches), F.col("source").eqNullSafe(F.col("mix_source")))  # MAX_SOURCES rows at most
-        .withColumn("mix_now", current)
-        .withColumn("slot", F.col("mix_now.start") + F.floor(turn / period) * PARTS + F.get("mix_now.slots", (turn % period).cast("int")))
+        .join(turns, ["mix_source", "mix_bucket"])
+        .withColumn("mix_place", F.col("mix_offset") + F.col("mix_row") - 1)
+        .withColumn("block", F.floor(F.col("mix_place") / block))
+        .withColumn("slot", F.get("mix_slots", (F.col("block") - first).cast("int")))
         .withColumn("position", F.col("slot") * block + F.col("mix_place") % block)
-        .drop("mix_source", "mix_bucket", "mix_key", "mix_offset", "mix_row", "mix_place", "mix_plan", "mix_now")
+        .drop("mix_source", "mix_bucket", "mix_offset", "mix_slots", "mix_row", "mix_place")
     )
 
 
