@@ -24,16 +24,37 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return score_quality(docs, model).where("score >= 0.3").drop("score")
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, unique for each row: the id, or a number in the order of ids if some are missing or repeated."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn("row_key", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    # Written once, as the numbers could differ when they are worked out again.
+    return stored(ordered.withColumn("row_key", F.monotonically_increasing_id()), new_job_dir(spark, "row_keys"), "rows")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share most of their five-word runs, keep the one with the smallest id."""
-    removed = link_similar_documents(docs.select("doc_id", "text"), 5, 80).where("component_id < doc_id")
-    return docs.join(removed.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Of rows that share most of their five-word runs, keep the one with the smallest id; missing ids come last.
+
+    Rows that repeat an id are judged by their texts like all others: copies go, and
+    different texts stay.  Of rows without text, one stays for each id.
+    """
+    rows = with_row_keys(spark, docs)
+    similar = link_similar_documents(rows.select(F.col("row_key").alias("doc_id"), "text"), 5, 80).where("component_id < doc_id")
+    empty = rows.where(F.coalesce(F.trim("text"), F.lit("")) == "").select("doc_id", "row_key")
+    first = empty.groupBy("doc_id").agg(F.min("row_key").alias("first"))
+    repeated = empty.join(first, "doc_id").where("first < row_key").select("row_key")
+    removed = similar.select(F.col("doc_id").alias("row_key")).unionByName(repeated).distinct()
+    return rows.join(removed, "row_key", "left_anti").drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a passage of a benchmark item; each row is judged by its own text."""
+    rows = with_row_keys(spark, docs)
+    texts = rows.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = find_benchmark_passages(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").drop("row_key")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

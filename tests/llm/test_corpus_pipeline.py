@@ -26,3 +26,15 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert got[220].text.endswith(" [secret]") and got[220].n_chars == len(got[220].text)
     assert all(got[k].text == texts[k] for k in got if k not in (220, 900))
     assert len({r.position for r in got.values()}) == len(got)
+
+
+def test_rows_with_missing_or_repeated_ids_are_judged(spark, tmp_path):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(1, text("a")), (1, text("a")), (None, text("a")), (2, text("b")), (2, text("c")), (None, text("d")), (None, text("d")), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path))
+    want = [(1, text("a")), (2, text("b")), (2, text("c")), (3, None), (None, text("d"))]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+    spark.createDataFrame([(1, text("c")), (2, text("d"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == [(1, text("a")), (2, text("b")), (3, None)]
