@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.components import stored
-from souk.llm.decontaminate import find_benchmark_passages
+from souk.llm.decontaminate import WINDOW, find_benchmark_passages, item_words
 from souk.llm.line_quality import fit_quality, score_quality
 from souk.llm.mixing import mix_sources
 from souk.llm.secret_scan import redact_secrets
@@ -50,10 +50,18 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item; each row is judged by its own text."""
+    """Drop documents that hold ten consecutive words of a benchmark item; each row is judged by its own text.
+
+    An item of fewer than ten words may be a common phrase, so it only counts where
+    it makes up more than half of the document's words.
+    """
     rows = with_row_keys(spark, docs)
     texts = rows.select(F.col("row_key").alias("doc_id"), "text")
-    leaks = find_benchmark_passages(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    places = find_benchmark_passages(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    covered = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("size") - 1))))
+    found = places.groupBy("doc_id", "item_id").agg(F.max("size").alias("size"), F.size(covered).alias("covered"))
+    lengths = texts.select("doc_id", F.size(item_words(F.col("text"))).alias("words"))
+    leaks = found.join(lengths, "doc_id").where(f"size >= {WINDOW} or 2 * covered > words")
     return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").drop("row_key")
 
 

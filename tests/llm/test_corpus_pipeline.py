@@ -38,3 +38,12 @@ def test_rows_with_missing_or_repeated_ids_are_judged(spark, tmp_path):
     spark.createDataFrame([(1, text("c")), (2, text("d"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
     assert sorted(map(tuple, clean.collect()), key=str) == [(1, text("a")), (2, text("b")), (3, None)]
+
+
+def test_short_benchmark_items_count_where_they_are_most_of_a_document(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, "yes it rained all day"), (2, "Yes, yes!"), (3, "well yes"), (4, f"so {passage} and much more {'rain ' * 40}"), (5, "in the end they left")]
+    items = [(1, "yes"), (2, passage), (3, "in the end")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
