@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.arrays import text_slices
+from souk.llm.arrays import covered, text_slices
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
@@ -55,20 +55,30 @@ STEPS, PER_TEN = 200, 4
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each byte follows each other one, over a task's texts."""
+    """How often each byte follows each other one within a text, over a task's texts."""
     counts = np.zeros(1 << 16, np.int64)
     for batch in batches:
         for part in text_slices(batch.column("text")):
-            counts += np.bincount(part.data[:-1].astype(np.int64) * 256 + part.data[1:], minlength=1 << 16)
+            inner = np.ones(len(part.data), bool)
+            inner[part.offsets[part.offsets < len(part.data)]] = False  # the first byte of a text follows none
+            after = np.flatnonzero(inner)
+            counts += np.bincount(part.data[after - 1].astype(np.int64) * 256 + part.data[after], minlength=1 << 16)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"pair": used, "n": counts[used]})
 
 
-def _long_strings(text: bytes) -> list[tuple[int, int]]:
-    """Unbroken strings of encoding characters of at least ``SHORTEST`` bytes."""
-    inside = np.r_[False, TOKEN[np.frombuffer(text, np.uint8)], False]
-    edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
-    return [(int(a), int(b)) for a, b in edges[edges[:, 1] - edges[:, 0] >= SHORTEST]]
+def _long_strings(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Start and end of each unbroken string of encoding characters of at least ``SHORTEST`` bytes.
+
+    ``bounds`` are the places where one text ends and the next begins; no string crosses them.
+    """
+    inside = np.r_[False, TOKEN[data], False]
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1])
+    ends = np.flatnonzero(inside[:-1] & ~inside[1:])
+    cuts = np.unique(bounds[(bounds > 0) & (bounds < len(data))])
+    cuts = cuts[inside[cuts] & inside[cuts + 1]]
+    strings = np.stack([np.sort(np.r_[starts, cuts]), np.sort(np.r_[ends, cuts])], axis=1)
+    return strings[strings[:, 1] - strings[:, 0] >= SHORTEST]
 
 
 def looks_uniform(string: bytes, alphabet: bytes, level: float = 0.001) -> bool:
@@ -120,7 +130,7 @@ def _evidence_counts(batches: Iterator[pa.RecordBatch], pairs: np.ndarray) -> It
     for batch in batches:
         for part in text_slices(batch.column("text")):
             text = part.data.tobytes()
-            for start, end in _long_strings(text):
+            for start, end in _long_strings(part.data, part.offsets).tolist():
                 counts[_length_class(end - start) * STEPS + evidence(text[start:end], pairs)] += 1
     used = np.flatnonzero(counts)
     yield pa.record_batch({"step": used, "n": counts[used]})
@@ -144,13 +154,13 @@ def secret_spans(text: bytes, random: Callable[[bytes], bool]) -> list[tuple[int
         found += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     if b"AKIA" in text:
         found += [(m.start(), m.end(), 1) for m in ACCESS.finditer(text)]
-    strings = _long_strings(text)
-    if strings:
+    strings = _long_strings(np.frombuffer(text, np.uint8), np.zeros(0, np.int64))
+    if len(strings):
         found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
-    known = list(found)
-    for start, end in strings:
-        if not any(a < end and start < b for a, b, _ in known) and random(text[start:end]):
-            found.append((start, end, 3))
+        known = np.array([(a, b) for a, b, _ in found], np.int64).reshape(-1, 2)
+        known_before = np.r_[0, np.cumsum(covered(len(text), known[:, 0], known[:, 1]))]
+        free = known_before[strings[:, 1]] == known_before[strings[:, 0]]
+        found += [(start, end, 3) for start, end in strings[free].tolist() if random(text[start:end])]
     if not found or text.isascii():
         return sorted(found, key=lambda s: (s[0], s[2]))
     points = np.r_[0, np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)]

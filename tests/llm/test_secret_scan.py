@@ -3,10 +3,11 @@
 import base64
 import random
 import re
+import time
 
 import numpy as np
 
-from souk.llm.secret_scan import evidence, find_secrets, redact_secrets
+from souk.llm.secret_scan import evidence, find_secrets, redact_secrets, secret_spans
 
 SPECS = (
     ("assign", r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -45,6 +46,26 @@ def test_known_forms_and_random_strings(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_results_do_not_depend_on_how_rows_are_dealt(spark):
+    draw = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    tokens = ["".join(draw.choices(letters, k=40)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(tokens)), "doc_id long, text string")
+    results = []
+    for tasks in (1, 7, 200):
+        results.append(sorted((r.doc_id, [tuple(s) for s in r.spans]) for r in find_secrets(docs.repartition(tasks)).collect()))
+    assert results[0] == results[1] == results[2]
+    assert sum(spans == [("random", 0, 40)] for _, spans in results[0]) >= 198  # the tests reject one in a thousand
+
+
+def test_time_grows_with_the_number_of_strings_only():
+    draw = random.Random(10)
+    text = " ".join(draw.randbytes(20).hex() for _ in range(100_000)).encode()
+    start = time.perf_counter()
+    assert len(secret_spans(text, lambda string: True)) == 100_000
+    assert time.perf_counter() - start < 10
+
+
 def test_redaction_keeps_everything_else(spark):
     secret = "0123456789abcdef0123456789abcdef"
     rows = [(1, f"é token = {secret} end"), (2, None), (3, "clean text"), (3, "clean text")]
