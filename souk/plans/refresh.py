@@ -1,23 +1,32 @@
-"""Full warehouse refresh as published runs.
+"""Warehouse refreshes as published runs, full or incremental.
 
-A warehouse folder holds numbered runs.  Each run writes every table into its
-own folder and publishes itself last by writing a small marker, so readers
-always see either the previous complete run or the new one, never a mix.  A
-run that stops midway leaves only an unpublished folder; the next refresh
-takes the same number again and overwrites it table by table, so it ends with
-exactly what an uninterrupted run writes.  Dimensions merge into the latest
-published run, which is how surrogate keys carry from run to run.
+A warehouse folder holds numbered runs.  A run writes its tables first and publishes
+itself last with a small manifest, so readers always see either the previous complete
+run or the new one, never a mix.  The manifest says which run wrote each table, and for
+the facts each order month, so a run can keep what older runs wrote.  A run that stops
+midway leaves only files that no manifest names; the next refresh takes the same number
+again and overwrites them, so it ends with exactly what an uninterrupted run writes.
+Dimensions merge into the latest published run, which is how surrogate keys carry from
+run to run.
 
 Order of work: snapshot of the six changing tables (every later step reads
 only the snapshot), lookup copies, calendar, the three dimensions (written
 and read back before the line fact keys into them), bridge, then both facts,
-partitioned by order month.
+partitioned by order month.  An incremental refresh works out every fact month's
+digest, which does not depend on the order of rows, and writes only months whose digest
+differs from the previous run's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from souk.functions.cleaning import month_start
 from souk.plans.warehouse import (
@@ -35,12 +44,13 @@ from souk.sources.specs import CHANGING, LOOKUPS, SPECS
 from souk.sources.store import read_or_none
 from souk.sources.tables import blank_to_null
 
-MARKER_SCHEMA = "run bigint, table_name string, row_count bigint"
+MANIFEST_SCHEMA = "run bigint, table_name string, month date, row_count bigint, digest string, part string"
 FACTS = ("fact_order", "fact_order_line")
 REPORTED = [
     "lookup_dimensions", "dim_date", "dim_shop", "dim_product", "dim_campaign",
     "campaign_bridge", "fact_order", "fact_order_line",
 ]
+DIMENSIONS = {"dim_shop": (dim_shop, "shop"), "dim_product": (dim_product, "product"), "dim_campaign": (dim_campaign, "campaign")}
 
 
 def stage_snapshot(sources: dict[str, DataFrame], staging_dir: str) -> DataFrame:
@@ -64,23 +74,54 @@ def read_staged(spark: SparkSession, staging_dir: str) -> dict[str, DataFrame]:
 ROWS_PER_FILE = 5_000_000
 
 
-def write_fact(df: DataFrame, path: str) -> None:
-    """Write a fact partitioned by order month.
+def write_fact(df: DataFrame, path: str, part: str | None = None) -> None:
+    """Write a fact partitioned by order month; with ``part``, beside what other parts hold.
 
     Rows are first dealt out by month and order time, so a task holds a stretch
     of one month or a few whole ones and the number of files follows the number
     of tasks, not tasks times months.  The time order lets Parquet row-group
     statistics skip data for date filters.
     """
-    (
+    ordered = (
         df.withColumn("order_month", month_start("order_date"))
         .repartitionByRange("order_month", "order_date")
         .sortWithinPartitions("order_month", "order_date")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
-        .partitionBy("order_month")
-        .parquet(path)
     )
+    if part is None:
+        writer = ordered.write.mode("overwrite").partitionBy("order_month")
+    else:
+        writer = ordered.withColumn("part", F.lit(part)).write.mode("append").partitionBy("order_month", "part")
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A table of a run, or one order month of a fact: its size, its digest and where its files are.
+
+    ``part`` is the run that wrote a whole table, or the label of the write that stored a month.
+    """
+
+    table_name: str
+    month: date | None
+    row_count: int
+    digest: str | None
+    part: str
+
+
+def month_entries(fact: DataFrame, name: str, part: str) -> dict[date | None, Entry]:
+    """One entry for each order month; equal sets of rows have equal digests, whatever their order."""
+    row = [F.col(c) for c in fact.columns if c != "order_month"]
+    row += [c.isNull() for c in row]  # a hash skips nulls, wherever they stand
+    digest = [F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    months = fact.groupBy(month_start("order_date").alias("month")).agg(F.count("*").alias("n"), F.concat_ws(":", *digest).alias("digest"))
+    return {r.month: Entry(name, r.month, r.n, r.digest, part) for r in months.collect()}
+
+
+def in_months(months: Iterable[date | None]) -> Column:
+    """Is a row's order month, null for undated rows, among ``months``?"""
+    dated = [F.lit(m) for m in months if m is not None]
+    undated = F.col("order_month").isNull() if None in months else F.lit(False)
+    return F.coalesce(F.col("order_month").isin(*dated), F.lit(False)) | undated
 
 
 class WarehouseStore:
@@ -93,44 +134,88 @@ class WarehouseStore:
     def run_dir(self, run: int) -> str:
         return f"{self.root}/runs/r{run:08d}"
 
-    def published(self) -> DataFrame | None:
-        return read_or_none(self.spark, f"{self.root}/runs/*/published", MARKER_SCHEMA)
-
     def latest(self) -> int | None:
-        m = self.published()
-        if m is None:
-            return None
-        return m.agg(F.max("run")).first()[0]
+        published = read_or_none(self.spark, f"{self.root}/runs/*/published", MANIFEST_SCHEMA)
+        return None if published is None else published.agg(F.max("run")).first()[0]
+
+    def entries(self, run: int) -> list[Entry]:
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.run_dir(run)}/published").collect()
+        return [Entry(r.table_name, r.month, r.row_count, r.digest, r.part) for r in rows]
+
+    def months(self, run: int | None, name: str) -> dict[date | None, Entry]:
+        """The order months of a fact in a run; none without a run."""
+        return {} if run is None else {e.month: e for e in self.entries(run) if e.table_name == name and e.digest}
+
+    def publish(self, run: int, entries: list[Entry]) -> None:
+        rows = [(run, e.table_name, e.month, e.row_count, e.digest, e.part) for e in entries]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{self.run_dir(run)}/published")
+
+    def fact_dir(self, name: str) -> str:
+        return f"{self.root}/facts/{name}"
+
+    def read_fact(self, run: int, name: str, months: Iterable[Entry]) -> DataFrame:
+        """The given months as one table; ``run`` has the fact's columns."""
+        columns = self.spark.read.parquet(f"{self.run_dir(run)}/{name}_columns")
+        label = lambda month: "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
+        paths = [f"{self.fact_dir(name)}/order_month={label(e.month)}/part={e.part}" for e in months]
+        if not paths:
+            return columns
+        schema = StructType([*columns.schema.fields, StructField("part", StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.fact_dir(name)).parquet(*paths).drop("part")
 
     def read_run(self, run: int) -> Warehouse:
-        d = self.run_dir(run)
-        read = self.spark.read.parquet
-        return Warehouse(
-            category=read(f"{d}/category"),
-            prd_type=read(f"{d}/prd_type"),
-            pay_stat=read(f"{d}/pay_stat"),
-            shp_stat=read(f"{d}/shp_stat"),
-            dim_date=read(f"{d}/dim_date"),
-            dim_shop=read(f"{d}/dim_shop"),
-            dim_product=read(f"{d}/dim_product"),
-            dim_campaign=read(f"{d}/dim_campaign"),
-            campaign_bridge=read(f"{d}/campaign_bridge"),
-            fact_order=read(f"{d}/fact_order"),
-            fact_order_line=read(f"{d}/fact_order_line"),
-        )
+        entries = self.entries(run)
+        at = {e.table_name: e.part for e in entries}
+        tables = {
+            name: self.read_fact(run, name, [e for e in entries if e.table_name == name and e.digest])
+            if name in FACTS
+            else self.spark.read.parquet(f"{self.run_dir(int(at[name]))}/{name}")
+            for name in Warehouse.table_names()
+        }
+        return Warehouse(**tables)
 
     def read_published(self) -> Warehouse | None:
         run = self.latest()
         return None if run is None else self.read_run(run)
 
     def row_counts(self, run: int) -> DataFrame:
-        return self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.run_dir(run)}/published").select(
-            "table_name", "row_count"
-        )
+        """Rows of each table that a refresh reports."""
+        counts = dict.fromkeys(REPORTED, 0)
+        for e in self.entries(run):
+            if e.table_name in counts:
+                counts[e.table_name] += e.row_count
+        return self.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
 
+def _write_fact_months(
+    store: WarehouseStore, run: int, name: str, build: Callable[[Column], DataFrame], previous: int | None
+) -> dict[date | None, Entry]:
+    """Write the months of a fact that differ from the previous run (all without one) and return every month's entry.
 
-def refresh_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root: str) -> DataFrame:
-    """Run one full refresh into the warehouse folder ``root``; returns (table_name, row_count)."""
+    ``build`` gives the fact for the orders that a condition on ``order_month`` selects.
+    """
+    part = f"{run}-{uuid.uuid4().hex[:12]}"  # files of a write that failed stay unnamed
+    everything = build(F.lit(True))
+    columns = everything.limit(0).withColumn("order_month", F.lit(None).cast("date"))
+    columns.write.mode("overwrite").parquet(f"{store.run_dir(run)}/{name}_columns")
+    if previous is None:
+        write_fact(everything, store.fact_dir(name), part)
+        written = read_or_none(store.spark, f"{store.fact_dir(name)}/order_month=*/part={part}", everything.schema)
+        return {} if written is None else month_entries(written, name, part)
+    before, now = store.months(previous, name), month_entries(everything, name, part)
+    kept = {m: before[m] for m, e in now.items() if m in before and before[m].digest == e.digest}
+    differing = [m for m in now if m not in kept]
+    if differing:
+        write_fact(build(in_months(differing)), store.fact_dir(name), part)
+    return now | kept
+
+
+def refresh_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root: str, incremental: bool = False) -> DataFrame:
+    """Run one refresh into the warehouse folder ``root``; returns (table_name, row_count).
+
+    An incremental refresh gives the same tables as a full one, but keeps the files of
+    fact months that do not differ from the previous run.
+    """
     store = WarehouseStore(spark, root)
     previous_run = store.latest()
     previous = store.read_run(previous_run) if previous_run is not None else None
@@ -141,39 +226,65 @@ def refresh_warehouse(spark: SparkSession, sources: dict[str, DataFrame], root:
     stage_snapshot(sources, f"{d}/staging")
     staged = read_staged(spark, f"{d}/staging")
 
-    counts: dict[str, int] = {}
     for name in LOOKUPS:
         sources[name].write.mode("overwrite").parquet(f"{d}/{name}")
-    lookups = {name: read(f"{d}/{name}") for name in LOOKUPS}
-    lookup_dimensions(lookups).write.mode("overwrite").parquet(f"{d}/lookups")
-    counts["lookup_dimensions"] = read(f"{d}/lookups").count()
+    lookup_dimensions({name: read(f"{d}/{name}") for name in LOOKUPS}).write.mode("overwrite").parquet(f"{d}/lookup_dimensions")
 
     dim_date(staged["order_header"], staged["campaign"]).write.mode("overwrite").parquet(f"{d}/dim_date")
-    builders = {
-        "dim_shop": (dim_shop, "shop"),
-        "dim_product": (dim_product, "product"),
-        "dim_campaign": (dim_campaign, "campaign"),
-    }
-    for name, (build, source) in builders.items():
+    for name, (build, source) in DIMENSIONS.items():
         prior = getattr(previous, name) if previous is not None else None
         build(staged[source], prior).write.mode("overwrite").parquet(f"{d}/{name}")
     campaign_bridge(staged["cmp_prd"]).write.mode("overwrite").parquet(f"{d}/campaign_bridge")
 
-    f_order = fact_order(staged["order_header"])
-    write_fact(f_order, f"{d}/fact_order")
-    f_line = fact_order_line(
-        staged["ord_dtl"], read(f"{d}/fact_order").drop("order_month"), staged["product"], staged["shop"],
-        read(f"{d}/dim_product"), read(f"{d}/dim_shop"),
+    compared = previous_run if incremental else None
+    headers = fact_order(staged["order_header"]).withColumn("order_month", month_start("order_date"))
+    order_months = _write_fact_months(store, run, "fact_order", lambda months: headers.where(months).drop("order_month"), compared)
+    orders = store.read_fact(run, "fact_order", order_months.values())
+    line_months = _write_fact_months(
+        store, run, "fact_order_line",
+        lambda months: fact_order_line(
+            staged["ord_dtl"], orders.where(months).drop("order_month"), staged["product"], staged["shop"],
+            read(f"{d}/dim_product"), read(f"{d}/dim_shop"),
+        ),
+        compared,
     )
-    write_fact(f_line, f"{d}/fact_order_line")
-
-    for name in REPORTED[1:]:
-        counts[name] = read(f"{d}/{name}").count()
-    marker = spark.createDataFrame([(run, n, counts[n]) for n in REPORTED], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{d}/published")
+    whole = [*LOOKUPS, *[name for name in REPORTED if name not in FACTS]]
+    entries = [Entry(name, None, read(f"{d}/{name}").count(), None, str(run)) for name in whole]
+    store.publish(run, [*entries, *order_months.values(), *line_months.values()])
     return store.row_counts(run)
 
 
+def refresh_dimension(spark: SparkSession, sources: dict[str, DataFrame], root: str, name: str) -> DataFrame:
+    """Merge one dimension into the latest run and publish the result as a new run that keeps all other tables."""
+    store = WarehouseStore(spark, root)
+    previous = store.latest()
+    if previous is None:
+        raise ValueError(f"{root} holds no published run; refresh the warehouse first")
+    run, (build, source) = previous + 1, DIMENSIONS[name]
+    path = f"{store.run_dir(run)}/{name}"
+    build(sources[source], getattr(store.read_run(previous), name)).write.mode("overwrite").parquet(path)
+    for fact in FACTS:
+        columns = spark.read.parquet(f"{store.run_dir(previous)}/{fact}_columns")
+        columns.write.mode("overwrite").parquet(f"{store.run_dir(run)}/{fact}_columns")
+    merged = spark.read.parquet(path)
+    kept = [e for e in store.entries(previous) if e.table_name != name]
+    store.publish(run, [*kept, Entry(name, None, merged.count(), None, str(run))])
+    return merged
+
+
+def changed_months(spark: SparkSession, root: str, run: int) -> DataFrame:
+    """(table_name, month_start, row_count, rewritten) for each fact month of a run or the one before it."""
+    store = WarehouseStore(spark, root)
+    rows = []
+    for name in FACTS:
+        before, now = store.months(run - 1 or None, name), store.months(run, name)
+        for month in before.keys() | now.keys():
+            size = now[month].row_count if month in now else 0
+            same = month in before and month in now and before[month].digest == now[month].digest
+            rows.append((name, month, size, not same))
+    return spark.createDataFrame(rows, "table_name string, month_start date, row_count bigint, rewritten boolean")
+
+
 def without_storage_columns(w: Warehouse) -> Warehouse:
     """The run's tables without the storage-only month partition column."""
     t = w.tables()

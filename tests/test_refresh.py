@@ -1,11 +1,12 @@
 import re
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from souk.operators.keys import assign_surrogate_keys, merge_dimension, rank_bucket
 from souk.plans import jobs
-from souk.plans.refresh import REPORTED, WarehouseStore, without_storage_columns, refresh_warehouse
+from souk.plans.refresh import REPORTED, WarehouseStore, changed_months, refresh_dimension, refresh_warehouse, without_storage_columns
 from souk.plans.warehouse import build_warehouse
 from souk.sources.tables import read_sources, read_unchanged
 
@@ -64,6 +65,59 @@ def test_failed_run_keeps_previous_and_rerun_finishes(spark, sources, tmp_path):
         assert same_rows(df, getattr(resumed, name)), name
 
 
+def test_incremental_refresh_writes_only_months_that_differ(spark, sources, tmp_path):
+    early = dict(sources)
+    for name in ("order_header", "ord_dtl"):
+        early[name] = sources[name].where("created_at < '2026-06-01'")
+    moved = dict(sources)  # one product changes its shop, which restates its lines of all months
+    product, shop = sources["ord_dtl"].where("seq = 1").first().prd_id, sources["shop"].first().shop_id
+    moved["product"] = sources["product"].withColumn("shop_id", F.when(F.col("prd_id") == product, shop).otherwise(F.col("shop_id")))
+    one, other = WarehouseStore(spark, f"{tmp_path}/one"), WarehouseStore(spark, f"{tmp_path}/other")
+    for step, tables in enumerate((early, sources, sources, moved, early)):
+        before = {} if step == 0 else one.read_run(step).tables()
+        counts = refresh_warehouse(spark, tables, one.root, incremental=True).collect()
+        assert sorted(counts) == sorted(refresh_warehouse(spark, tables, other.root).collect())
+        after, full = one.read_run(step + 1).tables(), other.read_run(step + 1).tables()
+        for name in after:
+            assert same_rows(after[name], full[name]), (step, name)
+        report = {(r.table_name, r.month_start): r for r in changed_months(spark, one.root, step + 1).collect()}
+        for name in ("fact_order", "fact_order_line"):
+            rows = {m: frozenset(map(tuple, rs)) for m, rs in by_month(after[name]).items()}
+            old = {m: frozenset(map(tuple, rs)) for m, rs in by_month(before[name]).items()} if before else {}
+            mine = {m: r for (n, m), r in report.items() if n == name}
+            assert mine.keys() == rows.keys() | old.keys()
+            for month, r in mine.items():
+                assert r.row_count == len(rows.get(month, ())) and r.rewritten == (rows.get(month) != old.get(month))
+                parts = glob(f"{one.fact_dir(name)}/order_month={month or '__HIVE_DEFAULT_PARTITION__'}/part={step + 1}-*")
+                assert len(parts) == (r.rewritten and month in rows)
+        if step in (1, 3):
+            assert {r.rewritten for r in report.values()} == {True, False}
+        if step == 2:
+            assert not any(r.rewritten for r in report.values())
+
+
+def by_month(fact):
+    months = {}
+    for r in fact.collect():
+        months.setdefault(r.order_month, []).append(r)
+    return months
+
+
+def test_refreshed_dimension_is_published_with_the_other_tables(spark, sources, tmp_path):
+    root = str(tmp_path / "wh")
+    with pytest.raises(ValueError):
+        refresh_dimension(spark, sources, root, "dim_shop")
+    refresh_warehouse(spark, sources, root)
+    store = WarehouseStore(spark, root)
+    first = store.read_run(1)
+    renamed = {**sources, "shop": sources["shop"].where("shop_id % 2 = 0").withColumn("shop_name", F.lit("new name"))}
+    refresh_dimension(spark, renamed, root, "dim_shop")
+    second = store.read_published()
+    assert store.latest() == 2 and same_rows(first.fact_order_line, second.fact_order_line)
+    assert same_rows(first.dim_shop.select("shop_id", "shop_key"), second.dim_shop.select("shop_id", "shop_key"))
+    assert {r.shop_name for r in second.dim_shop.where("shop_id % 2 = 0").collect()} == {"NEW NAME"}
+
+
 def test_merge_keeps_keys_takes_nulls_keeps_vanished(spark):
     prev = spark.createDataFrame(
         [(1, 10, "A"), (2, 20, "B"), (3, 30, "C")], "k bigint, id bigint, name string"
