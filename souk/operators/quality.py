@@ -87,19 +87,31 @@ def check_references(
     return _union(parts)
 
 
+def missing_columns(df: DataFrame, spec: TableSpec) -> Column:
+    """The names of the required columns that a row lacks."""
+    types = dict(df.dtypes)
+    missing = [F.col(c).isNull() | (F.length(c) == 0) if types[c] == "string" else F.col(c).isNull() for c in spec.required]
+    return F.array_compact(F.array(*[F.when(m, F.lit(c)) for c, m in zip(spec.required, missing)]))
+
+
+def wide_columns(spec: TableSpec) -> Column:
+    """(c, d): each column of a row that is too long or wide for its declared type, and its length or value."""
+    checks = []
+    for c, limit in spec.text_bytes.items():
+        n = F.octet_length(c)
+        checks.append(F.when(n > limit, F.struct(F.lit(c).alias("c"), n.cast("string").alias("d"))))
+    for c, (p, s) in spec.number_width.items():
+        too_wide = F.abs(F.round(F.col(c), s)) >= F.lit(10 ** (p - s))
+        checks.append(F.when(too_wide, F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("d"))))
+    return F.array_compact(F.array(*checks)) if checks else F.array().cast("array<struct<c:string,d:string>>")
+
+
 def check_required(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SPECS) -> DataFrame:
     """Missing values in required columns; one pass over each table."""
     parts = []
     for name, df in tables.items():
         spec = specs[name]
-        types = dict(df.dtypes)
-        flags = []
-        for c in spec.required:
-            missing = F.col(c).isNull()
-            if types[c] == "string":
-                missing = missing | (F.length(c) == 0)
-            flags.append(F.when(missing, F.lit(c)))
-        hits = df.select(row_key(spec).alias("__key"), F.explode(F.array_compact(F.array(*flags))).alias("__col"))
+        hits = df.select(row_key(spec).alias("__key"), F.explode(missing_columns(df, spec)).alias("__col"))
         parts.append(
             _violations(
                 hits, name, F.concat(F.lit("required:"), F.col("__col")), F.col("__key"), F.lit(None)
@@ -113,16 +125,9 @@ def check_domains(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = SP
     parts = []
     for name, df in tables.items():
         spec = specs[name]
-        checks = []
-        for c, limit in spec.text_bytes.items():
-            n = F.octet_length(c)
-            checks.append(F.when(n > limit, F.struct(F.lit(c).alias("c"), n.cast("string").alias("d"))))
-        for c, (p, s) in spec.number_width.items():
-            too_wide = F.abs(F.round(F.col(c), s)) >= F.lit(10 ** (p - s))
-            checks.append(F.when(too_wide, F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("d"))))
-        if not checks:
+        if not (spec.text_bytes or spec.number_width):
             continue
-        hits = df.select(row_key(spec).alias("__key"), F.explode(F.array_compact(F.array(*checks))).alias("__v"))
+        hits = df.select(row_key(spec).alias("__key"), F.explode(wide_columns(spec)).alias("__v"))
         parts.append(
             _violations(
                 hits, name, F.concat(F.lit("width:"), F.col("__v.c")), F.col("__key"), F.col("__v.d")

@@ -5,35 +5,29 @@ operational tables through ``read_sources`` (or the raw requests), runs one
 job and returns its result as a DataFrame.  Reports and analyses read the
 newest published run of the warehouse folder that the session setting
 ``spark.souk.warehouse`` names; without it they build the warehouse lazily from
-the sources (a first load).
+the sources (a first load).  ``souk.session`` lists the settings for lasting state and
+the report date.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.operators import generate, ingest, intake, quality
-from souk.plans import analytics, learning, refresh, reports
+from souk.operators.cleansing import clean_tables
+from souk.plans import analytics, learning, refresh, reports, shops
 from souk.plans.warehouse import Warehouse, build_warehouse, lookup_dimensions
-from souk.session import new_job_dir, use_utc
-from souk.streaming import intake_stream, sales_incremental
+from souk.session import STORE_CONF, WAREHOUSE_CONF, lasting_dir, new_job_dir, report_time, use_utc, utc_now
+from souk.streaming import intake_stream, line_status, sales_incremental
 from souk.sources.export import export_json, json_ready, read_json
-from souk.sources.specs import INTAKE_SPECS, LOOKUPS, SPECS
+from souk.sources.specs import INTAKE_SPECS, LOOKUPS, OPERATIONAL, SHIPPING_CHANGE, SPECS
 from souk.sources.store import TableStore, conform, delete_rows
 from souk.sources.tables import profile_sources, read_requests, read_sources, read_table, read_unchanged
 
-WAREHOUSE_CONF = "spark.souk.warehouse"
-AS_OF = "2026-07-01 00:00:00"
-
-
-def intake_time() -> str:
-    """The time of intake: now, in UTC, to the second."""
-    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-
-
 def sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     use_utc(spark)
     return read_sources(spark, source_dir)
@@ -73,8 +67,8 @@ def read_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_sources(sources(spark, source_dir))
 
 
-def sales_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_daily(reporting_warehouse(spark, source_dir).fact_order, AS_OF, 180)
+def sales_daily_job(spark: SparkSession, source_dir: str, days: int = 180) -> DataFrame:
+    return reports.sales_daily(reporting_warehouse(spark, source_dir).fact_order, report_time(spark), days)
 
 
 def fact_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,16 +83,24 @@ def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(warehouse(spark, source_dir).dim_date, "dim_date")
 
 
+def _refreshed_dimension(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The dimension merged into the published warehouse for the next run, or written as a first load without one."""
+    folder = spark.conf.get(WAREHOUSE_CONF, None)
+    if folder:
+        return refresh.refresh_dimension(spark, sources(spark, source_dir), folder, name)
+    return _stored(getattr(warehouse(spark, source_dir), name), name)
+
+
 def dim_shop_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(warehouse(spark, source_dir).dim_shop, "dim_shop")
+    return _refreshed_dimension(spark, source_dir, "dim_shop")
 
 
 def dim_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(warehouse(spark, source_dir).dim_product, "dim_product")
+    return _refreshed_dimension(spark, source_dir, "dim_product")
 
 
 def dim_campaign_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(warehouse(spark, source_dir).dim_campaign, "dim_campaign")
+    return _refreshed_dimension(spark, source_dir, "dim_campaign")
 
 
 def campaign_bridge_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,8 +115,8 @@ def campaign_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.campaign_products(reporting_warehouse(spark, source_dir))
 
 
-def recent_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.recent_order_lines(reporting_warehouse(spark, source_dir), AS_OF, 90, 50000)
+def recent_order_lines_job(spark: SparkSession, source_dir: str, days: int = 90, limit: int = 50000) -> DataFrame:
+    return reports.recent_order_lines(reporting_warehouse(spark, source_dir), report_time(spark), days, limit)
 
 
 def receipt_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,7 +141,7 @@ def top_products_by_category_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def customer_order_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.customer_order_summary(reporting_warehouse(spark, source_dir).fact_order, AS_OF)
+    return analytics.customer_order_summary(reporting_warehouse(spark, source_dir).fact_order, report_time(spark))
 
 
 def customer_cohort_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +157,7 @@ def shop_rating_from_lines_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stock_cover_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.stock_cover(reporting_warehouse(spark, source_dir), AS_OF, 30)
+    return analytics.stock_cover(reporting_warehouse(spark, source_dir), report_time(spark), 30)
 
 
 def campaign_window_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,7 +165,7 @@ def campaign_window_sales_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def shipping_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.shipping_backlog(reporting_warehouse(spark, source_dir), AS_OF, 3)
+    return analytics.shipping_backlog(reporting_warehouse(spark, source_dir), report_time(spark), 3)
 
 
 def late_entry_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,7 +178,7 @@ def header_line_reconciliation_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def payment_status_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = warehouse(spark, source_dir)
+    w = reporting_warehouse(spark, source_dir)
     return analytics.payment_status_daily(w.fact_order, w.pay_stat)
 
 
@@ -229,7 +231,8 @@ def lookup_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return refresh.refresh_warehouse(spark, read_unchanged(spark, source_dir), new_job_dir(spark, "warehouse"))
+    root = lasting_dir(spark, WAREHOUSE_CONF, "warehouse")
+    return refresh.refresh_warehouse(spark, read_unchanged(spark, source_dir), root)
 
 
 def delete_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,7 +267,7 @@ def export_order_lines_json_job(spark: SparkSession, source_dir: str) -> DataFra
     root = new_job_dir(spark, "export")
     refresh.refresh_warehouse(spark, read_unchanged(spark, source_dir), f"{root}/warehouse")
     published = refresh.WarehouseStore(spark, f"{root}/warehouse").read_published()
-    report = reports.recent_order_lines(published, AS_OF, 90, 50000)
+    report = reports.recent_order_lines(published, report_time(spark), 90, 50000)
     export_json(report, f"{root}/order_lines.json")
     return read_json(spark, f"{root}/order_lines.json", json_ready(report).schema)
 
@@ -275,7 +278,15 @@ def _intake(spark: SparkSession, source_dir: str) -> intake.Intake:
 
 
 def validate_order_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _intake(spark, source_dir).shaped.select("request_id", "valid", "error_line")
+    """Judges every request's shape; invalid ones are put aside in a table with their payload and first faulty line."""
+    use_utc(spark)
+    requests = read_requests(spark, source_dir)
+    out = new_job_dir(spark, "validate_order_requests")
+    intake.shape(intake.decode(requests)).select("request_id", "valid", "error_line", "shape_rule").write.parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    refused = judged.where("NOT valid").select("request_id", "error_line", F.col("shape_rule").alias("rule"))
+    requests.join(refused, "request_id").write.parquet(f"{out}/quarantine")
+    return judged.select("request_id", "valid", "error_line")
 
 
 def parse_order_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,10 +309,16 @@ def duplicate_order_requests_job(spark: SparkSession, source_dir: str) -> DataFr
     return _intake(spark, source_dir).duplicates
 
 
-def _intake_store(spark: SparkSession, source_dir: str) -> TableStore:
+def _store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The lasting store over the source tables, or a fresh one."""
     use_utc(spark)
-    st = TableStore(spark, new_job_dir(spark, "intake"), source_dir, INTAKE_SPECS)
-    ingest.ingest(spark, st, read_requests(spark, source_dir), "batch", intake_time())
+    return TableStore(spark, lasting_dir(spark, STORE_CONF, "intake"), source_dir, INTAKE_SPECS)
+
+
+def _intake_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """The store after taking in every request that has no outcome yet."""
+    st = _store(spark, source_dir)
+    ingest.ingest(spark, st, read_requests(spark, source_dir), f"batch-{uuid.uuid4().hex}", utc_now())
     return st
 
 
@@ -325,31 +342,86 @@ def intake_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_intake_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Takes in the requests as a stream (every file available now); returns the stored outcomes."""
-    use_utc(spark)
-    root = new_job_dir(spark, "intake_stream")
-    st = TableStore(spark, root, source_dir, INTAKE_SPECS)
-    intake_stream.run_intake_stream(spark, source_dir, st, f"{root}/checkpoint")
+    st = _store(spark, source_dir)
+    intake_stream.run_intake_stream(spark, source_dir, st, f"{st.root}/checkpoints/intake")
     return ingest.stored_outcomes(st)
 
 
 def intake_monitor_hourly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Request counts per arrival hour and outcome, kept by the intake stream."""
-    use_utc(spark)
-    root = new_job_dir(spark, "intake_stream")
-    st = TableStore(spark, root, source_dir, INTAKE_SPECS)
-    intake_stream.run_intake_stream(spark, source_dir, st, f"{root}/checkpoint")
+    st = _store(spark, source_dir)
+    intake_stream.run_intake_stream(spark, source_dir, st, f"{st.root}/checkpoints/intake")
     return ingest.hourly_monitor(st)
 
 
 def sales_daily_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales folded from order headers read as a stream."""
     use_utc(spark)
-    root = new_job_dir(spark, "sales_stream")
+    root = lasting_dir(spark, STORE_CONF, "sales_stream") + "/sales"
     st = sales_incremental.state_store(spark, root)
     sales_incremental.run_sales_stream(spark, source_dir, st, f"{root}/checkpoint")
     return sales_incremental.daily_sales(st)
 
 
+def line_status_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes in the shipping-status changes as a stream; returns each line's current status."""
+    use_utc(spark)
+    root = lasting_dir(spark, STORE_CONF, "line_status") + "/line_status"
+    st = line_status.status_store(spark, root)
+    s = read_sources(spark, source_dir, ["shp_stat", "ord_dtl"])
+    line_status.run_status_stream(spark, source_dir, s["shp_stat"], st, f"{root}/checkpoint")
+    return line_status.current_status(st, s["ord_dtl"])
+
+
+def clean_operational_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the rows that keep every declared rule, and the others with their reason; returns the latter."""
+    use_utc(spark)
+    return clean_tables(read_unchanged(spark, source_dir), new_job_dir(spark, "clean_tables"))
+
+
+def shop_settlement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shops.shop_settlement(reporting_warehouse(spark, source_dir))
+
+
+def shop_fulfilment_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    changes = read_table(spark, source_dir, SHIPPING_CHANGE)
+    return shops.shop_fulfilment_time(reporting_warehouse(spark, source_dir), changes)
+
+
+def refresh_line_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = sources(spark, source_dir)
+    return shops.refresh_line_rejects(s["ord_dtl"], s["order_header"], s["product"], s["shop"])
+
+
+def marketplace_daily_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes in new requests, refreshes the warehouse over the stored tables and writes the reports of that run.
+
+    Every step leaves what it has finished, so a run that stopped is simply started again:
+    requests with an outcome are not taken in twice, and fact months that stay the same
+    are not written again.
+    """
+    st = _intake_store(spark, source_dir)
+    root = lasting_dir(spark, WAREHOUSE_CONF, "warehouse")
+    refresh.refresh_warehouse(spark, {name: st.rows(name) for name in OPERATIONAL}, root, incremental=True)
+    published = refresh.WarehouseStore(spark, root).read_published()
+    now = report_time(spark)
+    served = {
+        "order_line_flat": (reports.order_line_flat(published), "line_amount"),
+        "campaign_products": (reports.campaign_products(published), None),
+        "recent_order_lines": (reports.recent_order_lines(published, now, 90, 50000), "line_amount"),
+        "sales_daily": (reports.sales_daily(published.fact_order, now, 180), "net_amount"),
+    }
+    out = new_job_dir(spark, "daily_reports")
+    totals = []
+    for name, (report, amount) in served.items():
+        report.write.parquet(f"{out}/{name}")
+        total = F.coalesce(F.sum(amount), F.lit(0)) if amount else F.lit(None)
+        written = spark.read.parquet(f"{out}/{name}")
+        totals.append(written.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total.cast("decimal(38,2)").alias("net_amount")))
+    return _stored(reduce(DataFrame.unionByName, totals), "daily_run")
+
+
 SEED = 20260701
 
 
@@ -369,21 +441,21 @@ def _sizes(s: dict[str, DataFrame]) -> dict[str, int]:
 
 def generate_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
     n = _sizes(sources(spark, source_dir))
-    return generate.generate_users(spark, n["customers"], n["sellers"], SEED, AS_OF).select(
+    return generate.generate_users(spark, n["customers"], n["sellers"], SEED, report_time(spark)).select(
         "usr_id", "username", "password", "name", "email", "tel1", "usr_type_id"
     )
 
 
 def generate_shops_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
-    return generate.generate_shops(s["app_user"], s["shop"], 100, SEED, AS_OF).select(
+    return generate.generate_shops(s["app_user"], s["shop"], 100, SEED, report_time(spark)).select(
         "shop_id", "usr_id", "shop_name", "rating_avg"
     )
 
 
 def generate_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
-    return generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, AS_OF).select(
+    return generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, report_time(spark)).select(
         "prd_id", "name", "price", "stock", "discount", "cat_id", "prd_type_id", "shop_id"
     )
 
@@ -391,32 +463,32 @@ def generate_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def generate_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
     n = s["order_header"].select("ord_id").distinct().count()
-    return generate.generate_orders(s["app_user"], n, AS_OF, SEED).select(
+    return generate.generate_orders(s["app_user"], n, report_time(spark), SEED).select(
         "ord_id", "order_date", "total_amount", "total_discount", "usr_id", "pay_stat_id"
     )
 
 
 def generate_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
-    orders = generate.generate_orders(s["app_user"], s["order_header"].select("ord_id").distinct().count(), AS_OF, SEED)
-    products = generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, AS_OF)
-    return generate.generate_order_lines(orders, products, SEED, AS_OF).select(
+    orders = generate.generate_orders(s["app_user"], s["order_header"].select("ord_id").distinct().count(), report_time(spark), SEED)
+    products = generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, report_time(spark))
+    return generate.generate_order_lines(orders, products, SEED, report_time(spark)).select(
         "ord_id", "seq", "qty", "unit_price", "discount", "comment_text", "rating", "prd_id", "shp_stat_id"
     )
 
 
 def generate_campaigns_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
-    return generate.generate_campaigns(spark, s["campaign"].count(), AS_OF, SEED).select(
+    return generate.generate_campaigns(spark, s["campaign"].count(), report_time(spark), SEED).select(
         "cmp_id", "name", "discount", "start_date", "end_date", "period_id"
     )
 
 
 def generate_campaign_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
-    campaigns = generate.generate_campaigns(spark, s["campaign"].count(), AS_OF, SEED)
-    products = generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, AS_OF)
-    return generate.generate_campaign_products(campaigns, products, SEED, AS_OF).select("cmp_id", "seq", "prd_id")
+    campaigns = generate.generate_campaigns(spark, s["campaign"].count(), report_time(spark), SEED)
+    products = generate.generate_products(s["prd_type"], s["shop"], s["product"].count(), SEED, report_time(spark))
+    return generate.generate_campaign_products(campaigns, products, SEED, report_time(spark)).select("cmp_id", "seq", "prd_id")
 
 
 GENERATED = ["app_user", "shop", "product", "order_header", "ord_dtl", "campaign", "cmp_prd"]
@@ -433,14 +505,14 @@ def synthetic_warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFr
         conform(df, SPECS[name]).write.mode("overwrite").parquet(f"{data}/{name}.parquet")
         return read_table(spark, data, SPECS[name])
 
-    users = save("app_user", generate.generate_users(spark, n["customers"], n["sellers"], SEED, AS_OF))
+    users = save("app_user", generate.generate_users(spark, n["customers"], n["sellers"], SEED, report_time(spark)))
     no_shops = spark.createDataFrame([], SPECS["shop"].schema)
-    shops = save("shop", generate.generate_shops(users, no_shops, n["shops"], SEED, AS_OF))
-    products = save("product", generate.generate_products(s["prd_type"], shops, n["products"], SEED, AS_OF))
-    orders = save("order_header", generate.generate_orders(users, n["orders"], AS_OF, SEED))
-    save("ord_dtl", generate.generate_order_lines(orders, products, SEED, AS_OF))
-    campaigns = save("campaign", generate.generate_campaigns(spark, n["campaigns"], AS_OF, SEED))
-    save("cmp_prd", generate.generate_campaign_products(campaigns, products, SEED, AS_OF))
+    shops = save("shop", generate.generate_shops(users, no_shops, n["shops"], SEED, report_time(spark)))
+    products = save("product", generate.generate_products(s["prd_type"], shops, n["products"], SEED, report_time(spark)))
+    orders = save("order_header", generate.generate_orders(users, n["orders"], report_time(spark), SEED))
+    save("ord_dtl", generate.generate_order_lines(orders, products, SEED, report_time(spark)))
+    campaigns = save("campaign", generate.generate_campaigns(spark, n["campaigns"], report_time(spark), SEED))
+    save("cmp_prd", generate.generate_campaign_products(campaigns, products, SEED, report_time(spark)))
     for name in LOOKUPS:
         save(name, s[name])
 
@@ -459,7 +531,7 @@ def synthetic_warehouse_load_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return learning.customer_segments(reporting_warehouse(spark, source_dir).fact_order, AS_OF)
+    return learning.customer_segments(reporting_warehouse(spark, source_dir).fact_order, report_time(spark))
 
 
 def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,7 +539,7 @@ def product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return learning.demand_forecast(reporting_warehouse(spark, source_dir), AS_OF, 28)
+    return learning.demand_forecast(reporting_warehouse(spark, source_dir), report_time(spark), 28)
 
 
 def campaign_uplift_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.cleaning import (
@@ -64,6 +64,11 @@ def unique_lines(ord_dtl: DataFrame) -> DataFrame:
     return g.where(F.col("lo").eqNullSafe(F.col("hi"))).select("ord_id", "seq", "lo.*")
 
 
+def line_amount() -> Column:
+    """A line's net amount from its cleaned quantity, price and discount, before their own rounding."""
+    return F.round(non_negative("qty") * non_negative("unit_price") - non_negative("discount"), 2)
+
+
 def product_keys(product: DataFrame, shop: DataFrame, dim_product: DataFrame, dim_shop: DataFrame) -> DataFrame:
     """Surrogate keys of every source product whose shop exists: (prd_id, prd_key, shop_key)."""
     return (
@@ -87,14 +92,12 @@ def fact_order_line(
 
     A line is kept when its order is in the order fact, its product in the
     product source and that product's shop in the shop source.  The line
-    amount is computed from cleaned inputs before their own rounding.
+    amount is computed from cleaned inputs before their own rounding; it is null where
+    it is too large for its column, so that one absurd order cannot stop a refresh.
     """
     # One shuffle by order serves both the grouping by line and the join with orders.
     lines = unique_lines(ord_dtl.repartition("ord_id"))
     keys = product_keys(product, shop, dim_product, dim_shop)
-    qty = non_negative("qty")
-    price = non_negative("unit_price")
-    disc = non_negative("discount")
     joined = lines.join(
         fact_orders.select("ord_id", "order_date", "order_date_key", "usr_id"), "ord_id"
     ).join(keys, "prd_id")
@@ -107,10 +110,10 @@ def fact_order_line(
         "shop_key",
         "prd_key",
         "shp_stat_id",
-        qty.cast("decimal(18,4)").alias("qty"),
-        F.round(price, 2).cast("decimal(12,2)").alias("unit_price"),
-        F.round(disc, 2).cast("decimal(12,2)").alias("discount"),
-        F.round(qty * price - disc, 2).cast("decimal(12,2)").alias("line_amount"),
+        non_negative("qty").cast("decimal(18,4)").alias("qty"),
+        clean_money("unit_price").alias("unit_price"),
+        clean_money("discount").alias("discount"),
+        line_amount().try_cast("decimal(12,2)").alias("line_amount"),
         F.col("rating").cast("decimal(3,1)").alias("rating"),
         clean_free_text("comment_text").alias("comment_text"),
     )

@@ -8,16 +8,30 @@ a shared working folder.  That folder is the session setting
 cluster both must name shared storage that every executor can reach.  Only a
 local session (master ``local[...]``) without either falls back to a private
 temporary folder.
+
+State that lasts from run to run lies where these settings say; without them each
+job starts afresh in a folder of its own:
+
+* ``spark.souk.warehouse``  published warehouse runs, which refreshes extend and reports read
+* ``spark.souk.store``      stored orders, lines and intake outcomes, with the streams' checkpoints
+
+Reports look back from now, or from the time in ``spark.souk.as_of`` or in the
+environment variable ``SOUK_AS_OF`` (``yyyy-MM-dd HH:mm:ss``, UTC).
 """
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 WORKDIR_CONF = "spark.souk.workdir"
+WAREHOUSE_CONF = "spark.souk.warehouse"
+STORE_CONF = "spark.souk.store"
+AS_OF_CONF = "spark.souk.as_of"
 
 
 def local_session(cores: int = 8, app: str = "souk", memory: str = "8g") -> SparkSession:
@@ -78,3 +92,17 @@ def workdir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, never shared with another run."""
     return f"{workdir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, setting: str, job: str) -> str:
+    """The folder that a setting names for lasting state, or a fresh one."""
+    return spark.conf.get(setting, None) or new_job_dir(spark, job)
+
+
+def utc_now() -> str:
+    return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+
+
+def report_time(spark: SparkSession) -> str:
+    """The time that reports look back from."""
+    return spark.conf.get(AS_OF_CONF, None) or os.environ.get("SOUK_AS_OF") or utc_now()

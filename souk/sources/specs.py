@@ -212,6 +212,12 @@ ORDER_REQUEST = TableSpec(
     keys=[("request_id",)],
 )
 
+# The shipping-status history of order lines, in no promised order.
+SHIPPING_CHANGE = TableSpec(
+    "shp_stat_change",
+    [("ord_id", LONG), ("seq", LONG), ("shp_stat_id", LONG), ("changed_at", TS)],
+)
+
 LOOKUPS = ["category", "prd_type", "pay_stat", "shp_stat"]
 OPERATIONAL = [
     "category",

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from souk.operators import intake
 from souk.operators.ingest import ingest, stored_outcomes
 from souk.plans import jobs
+from souk.plans.warehouse import fact_order, fact_order_line
+from souk.session import WORKDIR_CONF
 from souk.sources.specs import INTAKE_SPECS, SPECS
 from souk.sources.store import TableStore, conform
 
@@ -285,3 +287,44 @@ def test_rejected_requests_keep_payload_and_rule(spark, small):
     for k, r in refused.items():
         assert r.payload == sent[k] and r.rule in rules[r.outcome]
         assert (r.error_line is not None) == (r.rule in ("line", "product", "shp_stat"))
+
+
+def test_totals_keys_and_quantities_at_their_limits(spark, stored):
+    # Made-up requests.
+    good = body(1, [line()])
+    payloads = [
+        (1, body(1, [line(qty="0.000005", price="999.999999"), line(qty=0)])),
+        (2, good.replace('"ord_id": 1,', '"ord_id": 7, "note": 1, "note": 2, "ord_id": 2,')),
+        (3, body(3, [line(qty="1000000000000", price=0)])),
+        (4, body(4, [line(qty="200", price="99999999")], total_amount=5)),
+        (5, body(5, [line(qty="999999999999", price="99999999")])),
+    ]
+    requests = spark.createDataFrame(
+        [(k, datetime(2026, 6, 1), p) for k, p in payloads], "request_id bigint, received_at timestamp_ntz, payload string"
+    )
+    result = intake.assess(requests, stored)
+    out = {r.request_id: r for r in result.outcomes().collect()}
+    assert {k: (r.outcome, r.ord_id, r.rule) for k, r in out.items()} == {
+        1: ("accepted", 1, None), 2: ("accepted", 2, None), 3: ("constraint", 3, "width"), 4: ("accepted", 4, None), 5: ("constraint", 5, "width"),
+    }
+    assert str(out[1].total_amount) == "0.00"
+    shop = spark.createDataFrame([(1, 1)], "shop_id bigint, shop_key bigint")
+    product = spark.createDataFrame([(1, 1, 1)], "prd_id bigint, shop_id bigint, prd_key bigint")
+    accepted = result.outcomes().where("outcome = 'accepted'").select("request_id")
+    lines = conform(intake.line_rows(result.numbered, accepted, T0), SPECS["ord_dtl"])
+    orders = fact_order(intake.header_rows(result.parsed, result.totals, accepted, T0))
+    amounts = {(r.ord_id, r.seq): r.line_amount for r in fact_order_line(lines, orders, product, shop, product, shop).collect()}
+    assert amounts[4, 1] is None and amounts[2, 1] == 10  # an amount that its column cannot hold stops no refresh
+
+
+def test_invalid_requests_are_put_aside(spark, tiny, tmp_path):
+    before = spark.conf.get(WORKDIR_CONF)
+    spark.conf.set(WORKDIR_CONF, str(tmp_path))
+    try:
+        judged = {r.request_id: r for r in jobs.validate_order_requests_job(spark, tiny).collect()}
+    finally:
+        spark.conf.set(WORKDIR_CONF, before)
+    aside = {r.request_id: r for r in spark.read.parquet(f"{tmp_path}/validate_order_requests/*/quarantine").collect()}
+    assert aside.keys() == {k for k, r in judged.items() if not r.valid} and aside
+    sent = {r.request_id: r.payload for r in jobs.read_requests(spark, tiny).collect()}
+    assert all(r.payload == sent[k] and r.error_line == judged[k].error_line and r.rule for k, r in aside.items())

@@ -2,6 +2,8 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from souk.plans import jobs
 
@@ -9,15 +11,36 @@ JOBS = sorted(n for n in dir(jobs) if n.endswith("_job"))
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow")
 
 
+def python_nodes(df) -> list[str]:
+    plan = df._jdf.queryExecution().toString()
+    return [n for n in PYTHON_NODES if n in plan]
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Python steps in the plan of every frame that is written as Parquet or JSON."""
+    found = []
+    for kind in ("parquet", "json"):
+        write = getattr(DataFrameWriter, kind)
+
+        def recording(self, *args, write=write, **options):
+            found.extend(python_nodes(self._df))
+            return write(self, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, kind, recording)
+    return found
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_no_python_in_plan(spark, tiny, name):
+def test_no_python_in_plans(spark, tiny, name, written_plans):
     df = getattr(jobs, name)(spark, tiny)
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(True)
-    plan = out.getvalue()
-    assert plan
-    assert not [n for n in PYTHON_NODES if n in plan]
+    assert not python_nodes(df) and not written_plans
+
+
+def test_python_in_a_written_frame_is_seen(spark, tmp_path, written_plans):
+    frame = spark.range(3).select(F.pandas_udf(lambda ids: ids + 1, "long")("id").alias("id"))
+    frame.write.parquet(f"{tmp_path}/frame")
+    assert written_plans == ["ArrowEvalPython"]
 
 
 def test_scans_prune_columns(spark, small):
@@ -40,7 +63,7 @@ def _plan(df) -> str:
 
 
 def test_order_dedupe_combines_map_side(spark, small):
-    plan = _plan(jobs.fact_order_job(spark, small))
+    plan = _plan(jobs.warehouse(spark, small).fact_order)
     assert "partial_max_by" in plan and "HashAggregate" in plan
     assert "SortAggregate" not in plan
 
