@@ -234,39 +234,41 @@ def window_sales(windows: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``windows`` holds (cmp_id, prd_id, prd_key, start_date, end_date); a line
     counts when its product matches and its order time lies in the window,
-    ends included.  A range join done as equi-joins on (product, day): days
-    strictly inside a window are covered whole, so they use lines
-    pre-aggregated per product and day; only the first and last day compare
-    exact times, against lines pre-aggregated per product and order time.  No
-    line is paired with every window of its product.  Returns (cmp_id, prd_id,
-    n, units, net) for windows with at least one line.
+    ends included.  A window's sales are the product's running total at its end less
+    that just before its start, so a long window costs no more than a short one.  A
+    running total is that of all earlier days plus that of the day so far: days are
+    few for each product, and a day's lines are sorted by themselves, so a best-selling
+    product does not end up in one task.  Returns (cmp_id, prd_id, n, units, net) for
+    windows whose start is not after their end.
     """
+    sums = ["n", "units", "net"]
     points = (
         lines.where(F.col("order_date").isNotNull())
-        .groupBy("prd_key", "order_date")
+        .groupBy("prd_key", F.col("order_date").alias("at"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("qty").alias("units"), F.sum("line_amount").alias("net"))
-    )
-    daily = points.groupBy("prd_key", F.to_date("order_date").alias("day")).agg(
-        F.sum("n").alias("n"), F.sum("units").alias("units"), F.sum("net").alias("net")
-    )
-    live = windows.where(F.col("start_date") <= F.col("end_date")).select(
-        "cmp_id", "prd_id", "prd_key", "start_date", "end_date",
-        F.to_date("start_date").alias("d0"), F.to_date("end_date").alias("d1"),
-    )
-    inner_days = live.where(F.date_add("d0", 1) <= F.date_sub("d1", 1)).select(
-        "cmp_id", "prd_id", "prd_key", F.explode(F.sequence(F.date_add("d0", 1), F.date_sub("d1", 1))).alias("day")
-    )
-    inner = inner_days.join(daily, ["prd_key", "day"]).select("cmp_id", "prd_id", "n", "units", "net")
-    edge_days = live.select(
-        "cmp_id", "prd_id", "prd_key", "start_date", "end_date", F.explode(F.array_distinct(F.array("d0", "d1"))).alias("day")
-    )
-    edges = (
-        edge_days.join(points.withColumn("day", F.to_date("order_date")), ["prd_key", "day"])
-        .where(F.col("order_date").between(F.col("start_date"), F.col("end_date")))
-        .select("cmp_id", "prd_id", "n", "units", "net")
-    )
-    return inner.unionByName(edges).groupBy("cmp_id", "prd_id").agg(
-        F.sum("n").alias("n"), F.sum("units").alias("units"), F.sum("net").alias("net")
+        .withColumns({"day": F.to_date("at"), "turn": F.lit(1)})
+    )
+    # At equal times a start comes before the sales (turn 0) and an end after them (turn 2).
+    ends = F.array(
+        F.struct(F.col("start_date").alias("at"), F.lit(0).alias("turn"), F.lit(-1).alias("sign")),
+        F.struct(F.col("end_date").alias("at"), F.lit(2).alias("turn"), F.lit(1).alias("sign")),
+    )
+    bounds = (
+        windows.where(F.col("start_date") <= F.col("end_date"))
+        .select("cmp_id", "prd_id", "prd_key", F.explode(ends).alias("end"))
+        .select("cmp_id", "prd_id", "prd_key", "end.*", F.to_date("end.at").alias("day"))
+    )
+    so_far = points.unionByName(bounds, allowMissingColumns=True)
+    within_day = Window.partitionBy("prd_key", "day").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    days = points.groupBy("prd_key", "day").agg(*[F.sum(c).alias(c) for c in sums]).withColumn("turn", F.lit(1))
+    before = days.unionByName(bounds.drop("at").withColumn("turn", F.lit(0)), allowMissingColumns=True)
+    earlier_days = Window.partitionBy("prd_key").orderBy("day", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    totals = [
+        rows.select("cmp_id", "prd_id", "sign", *[F.sum(c).over(window).alias(c) for c in sums]).where("sign IS NOT NULL")
+        for rows, window in ((so_far, within_day), (before, earlier_days))
+    ]
+    return totals[0].unionByName(totals[1]).groupBy("cmp_id", "prd_id").agg(
+        *[F.sum(F.col(c) * F.col("sign")).alias(c) for c in sums]
     )
 
 

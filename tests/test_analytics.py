@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from souk.plans import analytics_sql, jobs
+from souk.plans import analytics, analytics_sql, jobs
 from support import assert_same, duck
 
 CASES = [
@@ -60,3 +60,15 @@ def test_approx_quantiles_rank_within_one_percent(spark, small):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, f"{v} is not a value of the month"
             assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_long_windows_cost_no_more_than_short_ones(spark):
+    lines = spark.range(1000).select(
+        F.lit(1).alias("prd_key"), F.lit(1).alias("qty"), F.lit(2).alias("line_amount"),
+        F.expr("timestamp_ntz '2020-01-01 00:00:00' + make_dt_interval(id)").alias("order_date"),
+    )
+    window = "SELECT 1 AS cmp_id, 1 AS prd_id, 1 AS prd_key, timestamp_ntz '{}' AS start_date, timestamp_ntz '{}' AS end_date"
+    for start, end, n in (("2000-01-01", "2100-01-01", 1000), ("2020-01-02", "2020-01-02", 1), ("2020-01-02", "2020-01-04 12:00:00", 3)):
+        r = analytics.window_sales(spark.sql(window.format(start, end)), lines).first()
+        assert (r.n, r.units, r.net) == (n, n, 2 * n)
+    assert "Generate explode(sequence" not in analytics.window_sales(spark.sql(window.format("2000-01-01", "2100-01-01")), lines)._jdf.queryExecution().toString()
