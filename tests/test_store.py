@@ -1,4 +1,6 @@
 import json
+from datetime import datetime, timedelta
+from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 
 from souk.plans import jobs
 from souk.sources.export import export_json
-from souk.sources.store import RefusedDelete, TableStore, append_rows, delete_rows
+from souk.sources.store import RefusedDelete, TableStore, append_rows, delete_rows, later_commits
 from support import duck
 
 
@@ -84,3 +86,49 @@ def test_profile_matches_duckdb(spark, request, folder):
     types = {(r.table_name, r.column_name): r.data_type for r in rows}
     assert types[("order_header", "order_date")] == "timestamp_ntz"
     assert types[("ord_dtl", "qty")] == "decimal(18,4)"
+
+
+def test_log_globs_name_later_commits_only():
+    for seq in (0, 7, 9, 10, 99, 123, 1999, 9999999998):
+        pattern = later_commits(seq)[2:-1].split(",")
+        for other in {0, 1, 8, 9, 10, 11, 98, 100, 122, 124, 130, 200, 1998, 2000, 9999999999, seq, seq + 1}:
+            assert any(fnmatch(f"{other:010d}", p) for p in pattern) == (other > seq), (seq, other)
+
+
+def test_compaction_keeps_every_row_and_later_commits(spark, tmp_path):
+    kinds = "cat_id bigint, name string, created_at timestamp_ntz"
+    day = lambda k: datetime(2026, 1, 1) + timedelta(days=k)
+    rows = [(k % 50, "x", day(k % 40)) for k in range(400)]
+    store = TableStore(spark, str(tmp_path), None)
+    loaded = spark.createDataFrame(rows, kinds).withColumn("day", F.to_date("created_at"))
+    assert store.append_in_steps("category", loaded, "day", "history") == 40
+    store.commit({"pay_stat": ("append", spark.range(3).withColumnRenamed("id", "pay_stat_id"))}, "other table")
+    early = TableStore(spark, str(tmp_path), None).table("category")
+    started = early.toLocalIterator()  # a reader that began before the compaction
+    next(started)
+
+    class Interrupted(TableStore):
+        def rows(self, name):  # a commit that arrives while the tables are being merged
+            TableStore(spark, str(tmp_path), None).commit({"category": ("append", spark.createDataFrame([(99, "late", day(0))], kinds).coalesce(1))}, "late")
+            return super().rows(name)
+
+    first = Interrupted(spark, str(tmp_path), None).compact(["category"]).first()
+    assert (first.commits, first.row_count) == (40, 401) and first.files <= 2
+    store = TableStore(spark, str(tmp_path), None)
+    values = lambda frame: sorted((r.cat_id, r.created_at) for r in frame.collect())
+    assert values(store.table("category")) == sorted([(k, d) for k, _, d in rows] + [(99, day(0))])
+    assert len(list(started)) == 399 and store.table("pay_stat").count() == 3
+    assert len(store.live_folders("category")[0]) == 2
+    assert store.commit({"category": ("append", early)}, "history-2026-01-05") is None  # merged commits are not forgotten
+
+    class Stopped(TableStore):
+        def rows(self, name):
+            if name == "pay_stat":
+                raise RuntimeError("stopped for the test")
+            return super().rows(name)
+
+    with pytest.raises(RuntimeError):
+        Stopped(spark, str(tmp_path), None).compact(["category", "pay_stat"])
+    again = {r.table_name: r for r in TableStore(spark, str(tmp_path), None).compact(["category", "pay_stat"]).collect()}
+    assert (again["category"].commits, again["category"].row_count, again["pay_stat"].row_count) == (1, 401, 3)
+    assert len(TableStore(spark, str(tmp_path), None).live_folders("category")[0]) == 1
