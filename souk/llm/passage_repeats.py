@@ -1,14 +1,13 @@
 """Removal of word passages that an earlier document already holds.
 
-Reference blocks of a few words are indexed once for the whole corpus and every
-rolling window of every document probes them; a probe that hits is extended to
-the full run of repeated windows.  A window can only meet a block that stands at
-its own anchor (see ``arrays.anchors``), so probes that cannot hit are dropped
-in place and only anchors are shuffled: about one row for each five words in the
-first pass, and in the second only windows around blocks that several documents
-share.  Every shuffle on a block or window is either an aggregation with a
-map-side part or a plain join, which adaptive execution splits, so a passage that
-a third of all documents hold does not gather in one task.
+Every document is cut into reference blocks of seven words that do not overlap, which are
+indexed with the first document that holds them, and every rolling window of seven words
+of every document probes the index.  Thirteen words always hold a whole block, so no
+repeated passage is missed.  A probe that hits is extended to the full run of repeated
+windows: the windows around hits are compared as a whole.  Every shuffle on a block or
+window is either an aggregation with a map-side part or a plain join, which adaptive
+execution splits, so a passage that a third of all documents hold does not gather in one
+task.
 """
 
 from __future__ import annotations
@@ -21,32 +20,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm.arrays import Spans, anchors, covered, listed, stretched, text_slices, words
+from souk.llm.arrays import Spans, Words, covered, listed, text_slices, words
 from souk.llm.components import stored
 from souk.session import new_job_dir
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Iterator[pa.RecordBatch]:
-    """The reference blocks of each document."""
+def _whole(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and text row of every run of ``size`` words that lies in one text."""
+    starts = np.arange(max(0, len(found.hashes) - size + 1))
+    rows = np.searchsorted(found.offsets, starts, "right") - 1
+    inside = starts + size <= found.offsets[rows + 1]
+    return starts[inside], rows[inside]
+
+
+def _runs(batches: Iterator[pa.RecordBatch], size: int, step: int) -> Iterator[pa.RecordBatch]:
+    """The runs of ``size`` words at every ``step``-th word of each document; neighbours that are equal count once."""
     for batch in batches:
         ids = batch.column("doc_id")
         for part in text_slices(batch.column("text")):
             found = words(part)
-            runs = anchors(Spans(found.hashes), found.offsets, window, block)
-            yield pa.record_batch({"block": runs.hashes.view(np.int64), "doc_id": ids.take(pa.array(runs.rows + part.first))})
+            starts, rows = _whole(found, size)
+            chosen = (starts - found.offsets[rows]) % step == 0
+            hashes, rows = Spans(found.hashes).windows(size)[starts[chosen]], rows[chosen]
+            new = np.r_[True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])][: len(rows)]
+            yield pa.record_batch({"block": hashes[new].view(np.int64), "doc_id": ids.take(pa.array(rows[new] + part.first))})
 
 
-def _probes(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Iterator[pa.RecordBatch]:
+def _extended(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Iterator[pa.RecordBatch]:
     """Every window around a block that other documents hold too."""
     for batch in batches:
         ids = batch.column("doc_id")
         for part in text_slices(batch.column("text")):
             found = words(part)
             spans = Spans(found.hashes)
-            runs = anchors(spans, found.offsets, window, block)
-            hit = listed(runs.rows, runs.hashes, batch.column("blocks"), part.first, len(part.offsets) - 1)
-            starts = stretched(runs.first[hit], runs.last[hit])
-            rows = np.repeat(runs.rows[hit], runs.last[hit] - runs.first[hit] + 1)
+            starts, rows = _whole(found, block)
+            hits = starts[listed(rows, spans.windows(block)[starts], batch.column("blocks"), part.first, len(part.offsets) - 1)]
+            near = covered(len(found.hashes) + 1, np.maximum(hits - (window - block), 0), hits + 1)
+            starts, rows = _whole(found, window)
+            starts, rows = starts[near[starts]], rows[near[starts]]
             hashes = spans.hashes(starts, starts + window)
             yield pa.record_batch({"window": hashes.view(np.int64), "doc_id": ids.take(pa.array(rows + part.first))})
 
@@ -58,10 +69,7 @@ def _removed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             count = len(part.offsets) - 1
             found = words(part)
             hashes = Spans(found.hashes).windows(window)
-            starts = np.arange(len(hashes))
-            rows = np.searchsorted(found.offsets, starts, "right") - 1
-            whole = starts + window <= found.offsets[rows + 1]
-            starts, rows = starts[whole], rows[whole]
+            starts, rows = _whole(found, window)
             starts = starts[listed(rows, hashes[starts], batch.column("windows"), part.first, count)]
             gone = covered(len(found.hashes), starts, starts + window)
             copies = np.asarray(batch.column("copy").slice(part.first, count).fill_null(False).to_numpy(zero_copy_only=False), bool)
@@ -83,7 +91,7 @@ def _removed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 5) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 7) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and kept_text (words joined by one space).
 
     A word goes when it lies in a window of ``window`` consecutive words that
@@ -94,18 +102,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 5)
     are neither compared nor changed.  Other columns are ignored, and an empty
     table gives an empty result.
     """
-    if not 0 < block <= window:
-        raise ValueError("a block must fit into a window")
+    if not 0 < 2 * block - 1 <= window:
+        raise ValueError("every window must hold a whole block")
     texts = docs.select("doc_id", "text")
     known = texts.where(F.col("doc_id").isNotNull())
-    blocks = known.mapInArrow(lambda b: _blocks(b, window, block), "block long, doc_id long")
-    shared = _in_several(blocks, "block").select("block")
-    hits = blocks.join(shared, "block").groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
-    copies = _copies(known)
     # What each pass found is written down, so that its shuffles can go before the next one starts.
     folder = new_job_dir(docs.sparkSession, "passage_repeats")
+    copies = stored(_copies(known), folder, "copies")
+    blocks = known.mapInArrow(lambda b: _runs(b, block, block), "block long, doc_id long")
+    index = blocks.groupBy("block").agg(F.min("doc_id").alias("smallest"))
+    probes = known.mapInArrow(lambda b: _runs(b, block, 1), "block long, doc_id long")
+    later = stored(probes.join(index, "block").where("doc_id > smallest").select("block", "doc_id"), folder, "later")
+    earlier = blocks.join(later.select("block").distinct(), "block", "left_semi")
+    hits = later.unionByName(earlier).groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
     hits = stored(hits.join(copies, "doc_id", "left_anti"), folder, "hits")
-    probes = known.join(hits, "doc_id").mapInArrow(lambda b: _probes(b, window, block), "window long, doc_id long")
+    probes = known.join(hits, "doc_id").mapInArrow(lambda b: _extended(b, window, block), "window long, doc_id long")
     repeats = (
         probes.join(_in_several(probes, "window"), "window")
         .where(F.col("doc_id") > F.col("smallest"))
