@@ -112,7 +112,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block: int = 7)
     blocks = known.mapInArrow(lambda b: _runs(b, block, block), "block long, doc_id long")
     index = blocks.groupBy("block").agg(F.min("doc_id").alias("smallest"))
     probes = known.mapInArrow(lambda b: _runs(b, block, 1), "block long, doc_id long")
-    later = stored(probes.join(index, "block").where("doc_id > smallest").select("block", "doc_id"), folder, "later")
+    # The index has one row for each block, a seventh of the probes: hashing it spares sorting them.
+    later = stored(probes.join(index.hint("shuffle_hash"), "block").where("doc_id > smallest").select("block", "doc_id"), folder, "later")
     earlier = blocks.join(later.select("block").distinct(), "block", "left_semi")
     hits = later.unionByName(earlier).groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
     hits = stored(hits.join(copies, "doc_id", "left_anti"), folder, "hits")
