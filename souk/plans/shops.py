@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from souk.functions.cleaning import month_start
 from souk.plans.warehouse import LazyWarehouse, Warehouse, line_amount
 
-PAID, DELIVERED = 2, 3
+AWAITING_PAYMENT, PAID = 1, 2
+NOT_SHIPPED, DELIVERED = 1, 3
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -99,6 +100,39 @@ def shop_fulfilment_time(w: Warehouse | LazyWarehouse, changes: DataFrame) -> Da
     )
 
 
+def stock_reservation(w: Warehouse | LazyWarehouse) -> DataFrame:
+    """Each open line with the quantity that its product's stock leaves for it, oldest orders first.
+
+    What earlier lines take is the total of all earlier days plus that of the day so far;
+    each day's lines are sorted by themselves, so a best-selling product does not end up in
+    one task.  Lines without a date come last.
+    """
+    awaited = w.fact_order.where(F.col("pay_stat_id").isin(AWAITING_PAYMENT, PAID)).select("ord_id")
+    open_lines = (
+        w.fact_order_line.where(F.col("shp_stat_id") == NOT_SHIPPED)
+        .join(awaited, "ord_id", "left_semi")
+        .select("ord_id", "seq", "shop_key", "prd_key", "qty", "order_date", F.to_date("order_date").alias("day"))
+        .withColumn("day", F.coalesce("day", F.lit("9999-12-31").cast("date")))
+    )
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = open_lines.groupBy("prd_key", "day").agg(F.sum("qty").alias("taken"))
+    earlier_days = F.sum("taken").over(before.partitionBy("prd_key").orderBy("day"))
+    earlier = days.select("prd_key", "day", F.coalesce(earlier_days, F.lit(0)).alias("earlier_days"))
+    same_day = F.sum("qty").over(before.partitionBy("prd_key", "day").orderBy("order_date", "ord_id", "seq"))
+    products = w.dim_product.select("prd_key", "prd_id", "stock")
+    queued = open_lines.withColumn("same_day", F.coalesce(same_day, F.lit(0))).join(earlier, ["prd_key", "day"]).join(products, "prd_key")
+    left = F.col("stock") - F.col("earlier_days") - F.col("same_day")
+    reserved = F.greatest(F.lit(0), F.least(F.col("qty"), left)).cast("decimal(18,4)")
+    return (
+        queued.join(w.dim_shop.select("shop_key", "shop_id"), "shop_key")
+        .withColumn("reserved", reserved)
+        .select(
+            "ord_id", "seq", "shop_id", "prd_id", "qty", "reserved",
+            F.min(F.col("reserved") == F.col("qty")).over(Window.partitionBy("ord_id")).alias("order_ready"),
+        )
+    )
+
+
 def refresh_line_rejects(ord_dtl: DataFrame, order_header: DataFrame, product: DataFrame, shop: DataFrame) -> DataFrame:
     """Every distinct order line that the line fact leaves out, how often it occurs, why, and its amount.
 

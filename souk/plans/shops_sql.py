@@ -53,3 +53,31 @@ WITH counting AS (
     AND EXISTS (SELECT 1 FROM ord_dtl d WHERE d.ord_id = c.ord_id AND d.seq = c.seq))
 SELECT ord_id, seq, shp_stat_id, changed_at AS status_since, count(*) OVER (PARTITION BY ord_id, seq) AS changes
 FROM counting QUALIFY row_number() OVER (PARTITION BY ord_id, seq ORDER BY changed_at DESC, shp_stat_id DESC) = 1"""
+
+# Open lines served from stock, oldest order first.
+STOCK_RESERVATION_SQL = over_warehouse(
+    """
+, open_lines AS (
+  SELECT f.ord_id, f.seq, s.shop_id, p.prd_id, f.qty, p.stock,
+         coalesce(sum(f.qty) OVER (PARTITION BY f.prd_key ORDER BY f.order_date NULLS LAST, f.ord_id, f.seq
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM fact_order_line f JOIN fact_order o ON o.ord_id = f.ord_id AND o.pay_stat_id IN (1, 2)
+  JOIN dim_product p ON p.prd_key = f.prd_key JOIN dim_shop s ON s.shop_key = f.shop_key
+  WHERE f.shp_stat_id = 1),
+served AS (SELECT *, greatest(0, least(qty, stock - before)) AS reserved FROM open_lines)
+SELECT ord_id, seq, shop_id, prd_id, qty, reserved, bool_and(reserved = qty) OVER (PARTITION BY ord_id) AS order_ready FROM served"""
+)
+
+# Each month's sales as known at every later closing up to July 2026.
+SALES_RESTATEMENT_SQL = """
+WITH closings AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH)) AS TIMESTAMP) AS closing),
+known AS (SELECT ord_id, closing FROM (SELECT ord_id, min(created_at) AS entered FROM order_header GROUP BY 1) JOIN closings ON entered < closing),
+counted AS (
+  SELECT k.closing, o.* FROM known k JOIN order_header o USING (ord_id)
+  QUALIFY row_number() OVER (PARTITION BY k.ord_id, k.closing
+    ORDER BY o.updated_at < k.closing DESC, CASE WHEN o.updated_at < k.closing THEN -epoch_us(o.updated_at) ELSE epoch_us(o.updated_at) END) = 1),
+months AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, CAST(closing AS DATE) AS closing, count(*) AS order_count,
+         sum(greatest(coalesce(total_amount, 0), 0) - greatest(coalesce(total_discount, 0), 0)) AS net_amount
+  FROM counted WHERE date_trunc('month', order_date) < closing GROUP BY 1, 2)
+SELECT *, net_amount - lag(net_amount) OVER (PARTITION BY month_start ORDER BY closing) AS change FROM months"""

@@ -17,6 +17,8 @@ CASES = [
     ("shop_fulfilment_time_job", shops_sql.SHOP_FULFILMENT_TIME_SQL),
     ("refresh_line_rejects_job", shops_sql.REFRESH_LINE_REJECTS_SQL),
     ("line_status_stream_job", shops_sql.LINE_STATUS_SQL),
+    ("stock_reservation_job", shops_sql.STOCK_RESERVATION_SQL),
+    ("sales_restatement_job", shops_sql.SALES_RESTATEMENT_SQL),
 ]
 
 
