@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from souk.operators import generate, ingest, intake, quality
 from souk.operators.cleansing import clean_tables
-from souk.plans import analytics, learning, refresh, reports, restatement, shops
+from souk.plans import analytics, campaign_prices, learning, refresh, reports, restatement, shops
 from souk.plans.warehouse import Warehouse, build_warehouse, lookup_dimensions
 from souk.session import STORE_CONF, WAREHOUSE_CONF, lasting_dir, new_job_dir, report_time, use_utc, utc_now
 from souk.streaming import intake_stream, line_status, sales_incremental
@@ -393,6 +393,10 @@ def stock_reservation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return shops.stock_reservation(reporting_warehouse(spark, source_dir))
 
 
+def campaign_price_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return campaign_prices.campaign_price_calendar(reporting_warehouse(spark, source_dir))
+
+
 def sales_restatement_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return restatement.sales_restatement(sources(spark, source_dir)["order_header"], report_time(spark))
 

@@ -81,3 +81,18 @@ months AS (
          sum(greatest(coalesce(total_amount, 0), 0) - greatest(coalesce(total_discount, 0), 0)) AS net_amount
   FROM counted WHERE date_trunc('month', order_date) < closing GROUP BY 1, 2)
 SELECT *, net_amount - lag(net_amount) OVER (PARTITION BY month_start ORDER BY closing) AS change FROM months"""
+
+# The best running campaign of each product, moment by moment.
+CAMPAIGN_PRICE_CALENDAR_SQL = over_warehouse(
+    """
+, runs AS (SELECT DISTINCT b.prd_id, c.cmp_id, c.discount, c.start_date AS s, c.end_date + INTERVAL 1 MICROSECOND AS e
+           FROM cmp_prd b JOIN dim_campaign c ON c.cmp_id = b.cmp_id WHERE c.start_date <= c.end_date),
+segments AS (SELECT prd_id, since, lead(since) OVER (PARTITION BY prd_id ORDER BY since) AS next FROM (SELECT prd_id, s AS since FROM runs UNION SELECT prd_id, e FROM runs)),
+best AS (SELECT g.*, r.cmp_id, r.discount FROM segments g JOIN runs r ON r.prd_id = g.prd_id AND r.s <= g.since AND g.next <= r.e
+         QUALIFY row_number() OVER (PARTITION BY g.prd_id, g.since ORDER BY r.discount DESC, r.cmp_id) = 1),
+marked AS (SELECT *, CASE WHEN lag(next) OVER w = since AND lag(cmp_id) OVER w = cmp_id THEN 0 ELSE 1 END AS fresh FROM best WINDOW w AS (PARTITION BY prd_id ORDER BY since)),
+grouped AS (SELECT *, sum(fresh) OVER (PARTITION BY prd_id ORDER BY since) AS stretch FROM marked)
+SELECT g.prd_id, min(since) AS valid_from, max(next) - INTERVAL 1 MICROSECOND AS valid_to, any_value(cmp_id) AS cmp_id, any_value(g.discount) AS discount,
+       greatest(0, round(CAST(any_value(p.price) * (100 - any_value(g.discount)) AS DECIMAL(30,4)) * 0.01, 2)) AS campaign_price
+FROM grouped g JOIN dim_product p ON p.prd_id = g.prd_id GROUP BY g.prd_id, stretch"""
+)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk.plans import jobs, shops, shops_sql
+from souk.plans.campaign_prices import best_stretches
 from souk.streaming.line_status import current_status, line_states, run_status_stream, status_store
 from support import assert_same, duck
 
@@ -18,6 +19,7 @@ CASES = [
     ("refresh_line_rejects_job", shops_sql.REFRESH_LINE_REJECTS_SQL),
     ("line_status_stream_job", shops_sql.LINE_STATUS_SQL),
     ("stock_reservation_job", shops_sql.STOCK_RESERVATION_SQL),
+    ("campaign_price_calendar_job", shops_sql.CAMPAIGN_PRICE_CALENDAR_SQL),
     ("sales_restatement_job", shops_sql.SALES_RESTATEMENT_SQL),
 ]
 
@@ -74,3 +76,19 @@ def test_status_stream_in_any_order_and_after_a_restart(spark, tmp_path):
             run_status_stream(spark, f"{folder}/in/*", statuses, store, f"{folder}/checkpoint", max_files=1, pattern="*.parquet")
         assert len(store.changes()) == 4
         assert set(current_status(store, lines).collect()) == expected
+
+
+def test_best_campaign_at_every_moment(spark):
+    draw = random.Random(11)
+    runs = []
+    for k in range(120):
+        start = draw.randrange(60)
+        runs.append((draw.randrange(4), k, draw.randrange(5), start, start + draw.randrange(1, 25)))
+    stretches = best_stretches(spark.createDataFrame(runs, "prd_id long, cmp_id long, discount int, start long, end long")).collect()
+    for product in range(4):
+        own = sorted((r.start, r.end, r.cmp_id) for r in stretches if r.prd_id == product)
+        found = {t: c for a, b, c in own for t in range(a, b)}
+        best = {t: min((-d, c) for p, c, d, a, b in runs if p == product and a <= t < b)[1]
+                for t in range(90) if any(p == product and a <= t < b for p, _, _, a, b in runs)}
+        assert found == best and sum(b - a for a, b, _ in own) == len(best)
+        assert all(x[1] < y[0] or x[2] != y[2] for x, y in zip(own, own[1:]))
