@@ -21,7 +21,7 @@ PLACEHOLDER_PASSWORD = "$placeholder$"
 
 # Campaign names the generator draws from.
 CAMPAIGN_NAMES = [
-    "Harvest Week", "Morning Market", "Fresh Friday", "Green Basket", "Orchard Days",
+    "Fresh Basket Days", "Morning Market", "Fresh Friday", "Green Basket", "Orchard Days",
     "Rainy Day Deals", "Weekend Picks", "Farm to Door", "Seasonal Favourites", "Local Growers",
     "Big Box Savings", "Root Cellar Sale",
 ]
