@@ -136,8 +136,13 @@ class TableStore:
         live = changes[resets[-1] :] if resets else changes
         return [f"{self.root}/{c.folder}" for c in live], bool(resets)
 
-    def appended(self, name: str, tag: str | None = None) -> DataFrame:
-        """Rows that commits appended to a table (all commits, or the one with ``tag``), base rows excluded.
+    def last_replaced(self, name: str) -> int:
+        """The newest commit that replaced all rows of a table; 0 when none did."""
+        changes = [c for c in self.changes() if c.table_name == name and c.folder.startswith("commits/")]
+        return max((c.seq for c in changes if c.kind in ("replace", "dropped")), default=0)
+
+    def appended(self, name: str, tag: str | None = None, after: int = 0) -> DataFrame:
+        """Rows that commits after ``after`` appended to a table (all, or the one with ``tag``), base rows excluded.
 
         Also reads commits that a snapshot has merged.
         """
@@ -145,7 +150,7 @@ class TableStore:
         paths = [
             f"{self.root}/{c.folder}"
             for c in self.changes()
-            if c.table_name == name and c.kind in ("append", "merged") and (tag is None or c.tag == tag)
+            if c.table_name == name and c.seq > after and c.kind in ("append", "merged") and (tag is None or c.tag == tag)
         ]
         if not paths:
             return self.spark.createDataFrame([], spec.schema)
