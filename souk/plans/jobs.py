@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from souk.operators import generate, ingest, intake, quality
 from souk.operators.cleansing import clean_tables
 from souk.plans import analytics, campaign_prices, learning, refresh, reports, restatement, shops
+from souk.plans.product_history import product_history, record_versions, version_store
 from souk.plans.warehouse import Warehouse, build_warehouse, lookup_dimensions
 from souk.session import STORE_CONF, WAREHOUSE_CONF, lasting_dir, new_job_dir, report_time, use_utc, utc_now
 from souk.streaming import intake_stream, line_status, sales_incremental
@@ -401,13 +402,21 @@ def sales_restatement_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return restatement.sales_restatement(sources(spark, source_dir)["order_header"], report_time(spark))
 
 
+def product_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records today's products in the lasting history and returns every version with its sales."""
+    root = lasting_dir(spark, WAREHOUSE_CONF, "warehouse")
+    store = version_store(spark, f"{root}/product_versions")
+    record_versions(store, sources(spark, source_dir)["product"], report_time(spark))
+    return product_history(store, reporting_warehouse(spark, source_dir))
+
+
 def refresh_line_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = sources(spark, source_dir)
     return shops.refresh_line_rejects(s["ord_dtl"], s["order_header"], s["product"], s["shop"])
 
 
 def marketplace_daily_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Takes in new requests, refreshes the warehouse over the stored tables and writes the reports of that run.
+    """Takes in new requests, refreshes the warehouse and the product versions, and writes the reports of that run.
 
     Every step leaves what it has finished, so a run that stopped is simply started again:
     requests with an outcome are not taken in twice, and fact months that stay the same
@@ -418,6 +427,7 @@ def marketplace_daily_run_job(spark: SparkSession, source_dir: str) -> DataFrame
     refresh.refresh_warehouse(spark, {name: st.rows(name) for name in OPERATIONAL}, root, incremental=True)
     published = refresh.WarehouseStore(spark, root).read_published()
     now = report_time(spark)
+    record_versions(version_store(spark, f"{root}/product_versions"), st.rows("product"), now)
     served = {
         "order_line_flat": (reports.order_line_flat(published), "line_amount"),
         "campaign_products": (reports.campaign_products(published), None),
