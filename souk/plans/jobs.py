@@ -12,6 +12,7 @@ the report date.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from souk.operators import generate, ingest, intake, quality
 from souk.operators.cleansing import clean_tables
-from souk.plans import analytics, campaign_prices, learning, refresh, reports, restatement, shops
+from souk.plans import analytics, campaign_prices, delivery, learning, refresh, reports, restatement, shops
 from souk.plans.product_history import product_history, record_versions, version_store
 from souk.plans.warehouse import Warehouse, build_warehouse, lookup_dimensions
 from souk.session import STORE_CONF, WAREHOUSE_CONF, lasting_dir, new_job_dir, report_time, use_utc, utc_now
@@ -390,6 +391,15 @@ def shop_fulfilment_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return shops.shop_fulfilment_time(reporting_warehouse(spark, source_dir), changes)
 
 
+def delivery_estimates_job(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """Estimates for the paid lines of the last days from what was known before, so that they can be judged by what came since."""
+    use_utc(spark)
+    as_of = str(datetime.fromisoformat(report_time(spark)) - timedelta(days))
+    w = reporting_warehouse(spark, source_dir)
+    deliveries = delivery.past_deliveries(w, read_table(spark, source_dir, SHIPPING_CHANGE), as_of)
+    return delivery.delivery_estimates(w, _stored(deliveries, "past_deliveries"), as_of)
+
+
 def stock_reservation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return shops.stock_reservation(reporting_warehouse(spark, source_dir))
 
