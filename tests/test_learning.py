@@ -46,6 +46,27 @@ def test_recommendation_job_counts_pairs_seen_once(spark, tiny):
     assert got == want
 
 
+def test_a_best_seller_does_not_link_everyone_with_everything(spark):
+    """Product 0 is in every customer's basket and shares baskets with all others, but few of those can be recommended."""
+    customers, products, k = 60, 200, 3
+    pair = {(0, d): 1 + d // 4 for d in range(1, products)} | {(s, s + 1): 1 + s % 3 for s in range(1, products - 1)}
+    pair |= {(b, a): n for (a, b), n in pair.items()}
+    has = {u: {0, *(1 + (7 * u + 31 * i) % (products - 1) for i in range(u % 6))} for u in range(customers - 1)}
+    has[customers - 1] = set(range(products - 2))  # has bought nearly everything
+    bought = spark.createDataFrame([(u, p, 1) for u, items in has.items() for p in items], "usr_id long, prd_id long, times long")
+    links = spark.createDataFrame([(*ab, n) for ab, n in pair.items()], "src long, dst long, pair_orders long")
+    want = {}
+    for u, items in has.items():
+        score = defaultdict(int)
+        for (a, b), n in pair.items():
+            if a in items and b not in items:
+                score[b] += n
+        want |= {(u, p): float(s) for p, s in sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:k]}
+    got = {(r.usr_id, r.prd_id): r.score for r in learning.candidate_scores(bought, links, k, customers_per_task=7).collect()}
+    assert want.items() <= got.items()
+    assert len(got) < customers * products / 10
+
+
 def smoothed_units(w, fading):
     """Units by product and weekday, each week before 2026-07-01 counting ``fading`` times the week after it."""
     ids = {r.prd_key: r.prd_id for r in w.dim_product.collect()}
