@@ -68,6 +68,11 @@ def test_order_dedupe_combines_map_side(spark, small):
     assert "SortAggregate" not in plan
 
 
+def test_duplicates_do_not_decode_requests_again_and_again(spark, tiny):
+    plan = _plan(jobs.duplicate_order_requests_job(spark, tiny))
+    assert "request_id" in plan and "payload" not in plan
+
+
 def test_reference_check_does_not_shuffle_children(spark, small):
     from souk.operators.quality import check_references
     from souk.sources.tables import read_sources
