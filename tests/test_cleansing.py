@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from souk.operators.cleansing import clean_tables, kept_rows
+from souk.operators.cleansing import clean_tables, enough_partitions, kept_rows
 from souk.operators.quality import all_violations
 from souk.sources.specs import OPERATIONAL, SPECS
 from souk.sources.tables import read_unchanged
@@ -64,3 +64,13 @@ def test_matches_a_row_by_row_version(spark, request, tmp_path, folder):
     kept = {name: kept_rows(spark, str(tmp_path), name) for name in OPERATIONAL}
     assert {name: df.count() for name, df in kept.items()} == sizes
     assert all_violations(kept).count() == 0
+
+
+def test_partitions_follow_the_number_of_rows(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with enough_partitions(spark.range(1000), rows_per_task=9):
+        assert spark.conf.get(name) == "112"
+    with enough_partitions(spark.range(1)):
+        assert spark.conf.get(name) == before
+    assert spark.conf.get(name) == before
