@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk.operators.keys import assign_surrogate_keys, merge_dimension, rank_bucket
-from souk.plans import jobs
+from souk.plans import jobs, refresh
 from souk.plans.refresh import REPORTED, WarehouseStore, changed_months, refresh_dimension, refresh_warehouse, without_storage_columns
 from souk.plans.warehouse import build_warehouse
 from souk.sources.tables import read_sources, read_unchanged
@@ -164,3 +164,19 @@ def test_reports_read_the_published_run(spark, tiny, tmp_path):
                 assert any("order_month" in f for f in filters), name
     finally:
         spark.conf.unset(jobs.WAREHOUSE_CONF)
+
+
+def test_months_that_differ_are_copied_and_not_worked_out_again(spark, tiny, tmp_path, monkeypatch):
+    plans, write = [], refresh.write_fact
+
+    def recording(fact, *where):
+        plans.append(fact._jdf.queryExecution().toString())
+        write(fact, *where)
+
+    monkeypatch.setattr(refresh, "write_fact", recording)
+    tables = read_unchanged(spark, tiny)
+    early = tables | {n: tables[n].where("created_at < '2026-06-01'") for n in ("order_header", "ord_dtl")}
+    refresh.refresh_warehouse(spark, early, f"{tmp_path}/warehouse")
+    plans.clear()
+    refresh.refresh_warehouse(spark, tables, f"{tmp_path}/warehouse", incremental=True)
+    assert len(plans) == 2 and not any("Aggregate" in p or "Join" in p for p in plans)
