@@ -1,11 +1,11 @@
 """Delivery estimates judged on the lines that arrived later, and on tables without deliveries."""
 
+import os
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from souk.plans import jobs
 from souk.plans.delivery import delivery_estimates, past_deliveries
 from souk.plans.shops import MICROS_PER_HOUR, delivery_times
@@ -17,7 +17,7 @@ AS_OF = "2026-06-01 00:00:00"
 
 @pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
 def test_estimates_beat_one_constant_and_promises_are_kept(spark, name):
-    folder = data_dir(name)
+    folder = f"{os.environ['TEST_DATA_DIR']}/{name}"
     w, changes = jobs.warehouse(spark, folder), read_table(spark, folder, SHIPPING_CHANGE)
     estimates = jobs.delivery_estimates_job(spark, folder)
     due = w.fact_order_line.where(f"order_date >= '{AS_OF}'").join(w.fact_order.where("pay_stat_id = 2"), "ord_id", "left_semi")
