@@ -12,6 +12,7 @@ from souk.plans.warehouse import fact_order, fact_order_line
 from souk.session import WORKDIR_CONF
 from souk.sources.specs import INTAKE_SPECS, SPECS
 from souk.sources.store import TableStore, conform
+from souk.sources.tables import read_requests
 
 T0 = "2026-07-01 00:00:00"
 
@@ -328,3 +329,25 @@ def test_invalid_requests_are_put_aside(spark, tiny, tmp_path):
     assert aside.keys() == {k for k, r in judged.items() if not r.valid} and aside
     sent = {r.request_id: r.payload for r in jobs.read_requests(spark, tiny).collect()}
     assert all(r.payload == sent[k] and r.error_line == judged[k].error_line and r.rule for k, r in aside.items())
+
+
+def test_plain_and_long_numbers_give_the_same_texts(spark):
+    # Bodies made up for the test; each pair says the same with and without an exponent.
+    plain = ['{"ord_id":7,"total_amount":1200,"lines":[{"prd_id":1,"qty":25,"comment_text":"a"},4]}', '{"ord_id":7,"lines":5}', "[1]"]
+    long = ['{"ord_id":7,"total_amount":1.2e3,"lines":[{"prd_id":1,"qty":2.5E1,"comment_text":"a"},4]}', '{"ord_id":7e0,"lines":5}', "[1e0]"]
+    requests = spark.createDataFrame(list(enumerate(plain + long)), "request_id long, payload string").withColumn("received_at", F.lit(T0))
+    decoded = intake.decode(requests)
+    rows = {r.request_id: r for r in intake.shape(decoded).collect()}
+    assert [rows[i].shape_rule for i in range(6)] == ["header", "header", "json"] * 2
+    for i in range(3):
+        assert rows[i].h == rows[i + 3].h
+    assert rows[0].h.total_amount == "1200" and rows[0].raw_lines[0].qty == rows[3].raw_lines[0].qty == "25"
+    walks = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "try_variant_get(body" in walks and "$, StructField(ord_id" in walks  # every text in one walk
+
+
+def test_accepted_rows_are_written_once(spark, tiny, tmp_path):
+    st = TableStore(spark, str(tmp_path), tiny, INTAKE_SPECS)
+    ingest(spark, st, read_requests(spark, tiny), "one", T0)
+    assert st.appended("ord_dtl").count() > 0
+    assert {p.name for p in (tmp_path / "scratch" / "one").iterdir()} == {"shaped", "parsed", "outcomes"}
